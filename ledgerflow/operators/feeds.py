@@ -35,6 +35,7 @@ def feed_rows(
     window: tuple[int, int] | None = None,
     store: int | None = DEFAULT_STORE,
     sign: str | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Builder output of one feed (store, record, raw key), not yet ordered.
 
@@ -43,7 +44,7 @@ def feed_rows(
     """
     if window is not None:
         after = None
-    sel = Selection(store=store, allowlist=True, after=after, window=window)
+    sel = Selection(store=store, allowlist=True, after=after, window=window, carry=carry)
     if feed == SALES_FEED:
         return sales_rows(src, sel)
     if feed == RETURNS_FEED:

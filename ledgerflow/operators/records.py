@@ -48,12 +48,14 @@ class Selection:
     ``store`` is the header's store for sales and the movement's store for returns
     (None: every store). ``allowlist`` keeps only allow-listed products. ``after`` is
     a strict cursor ``(date, time, invoice)``; ``window`` an inclusive raw date range.
+    ``carry`` names extra columns of the header or movement table to keep.
     """
 
     store: int | None = None
     allowlist: bool = False
     after: tuple[int, int, int] | None = None
     window: tuple[int, int] | None = None
+    carry: tuple[str, ...] = ()
 
 
 def customer_dimension(custp: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def _products(src: SourceTables, sel: Selection) -> DataFrame:
     return bounded_broadcast(product_dimension(src.prd, src.prdtype, allow))
 
 
-def _record(joined: DataFrame, amount, order_code, key_nfno: str) -> DataFrame:
+def _record(joined: DataFrame, amount, order_code, key_nfno: str, carry: tuple[str, ...] = ()) -> DataFrame:
     day = date_from_key("date")
     return joined.select(
         "storeno",
@@ -94,6 +96,7 @@ def _record(joined: DataFrame, amount, order_code, key_nfno: str) -> DataFrame:
         F.col("date").alias("key_date"),
         F.col("time").alias("key_time"),
         F.col(key_nfno).alias("key_nfno"),
+        *carry,
     )
 
 
@@ -105,7 +108,7 @@ def sales_rows(src: SourceTables, sel: Selection = Selection()) -> DataFrame:
     the header's store.
     """
     headers = src.pxa.select(
-        "xano", F.col("storeno").alias("header_store"), "custno", "date", "time", "nfno", "nfse"
+        "xano", F.col("storeno").alias("header_store"), "custno", "date", "time", "nfno", "nfse", *sel.carry
     )
     if sel.store is not None:
         headers = headers.where(F.col("header_store") == F.lit(sel.store))
@@ -132,6 +135,7 @@ def sales_rows(src: SourceTables, sel: Selection = Selection()) -> DataFrame:
         scale_unit_price("precoUnitario"),
         order_code_from_invoice("nfno", "nfse"),
         "nfno",
+        sel.carry,
     )
 
 
@@ -146,7 +150,7 @@ def returns_rows(
     incremental (normally negative) or backfill (normally positive) amount.
     """
     moves = src.xalog2.select(
-        "xano", "storeno", "custno", "prdno", "date", "time", "doc", "qtty", "price", "discount"
+        "xano", "storeno", "custno", "prdno", "date", "time", "doc", "qtty", "price", "discount", *sel.carry
     ).where(F.col("qtty") < 0)
     invoices = src.inv.select("storeno", F.col("auxLong1").alias("xano"), "nfNfno")
     if sel.store is not None:
@@ -170,7 +174,7 @@ def returns_rows(
         amount = return_amount_negated("qtty", "price", "discount")
     else:
         raise ValueError(f"unknown amount sign {sign!r}")
-    return _record(joined, amount, order_code_from_doc("doc"), "nfNfno")
+    return _record(joined, amount, order_code_from_doc("doc"), "nfNfno", sel.carry)
 
 
 def published(rows: DataFrame, with_store: bool = False, with_key: bool = False) -> DataFrame:

@@ -67,9 +67,16 @@ class SourceTables:
     spark: SparkSession
     root: str
     validate: bool = True
+    overrides: dict[str, DataFrame] = field(default_factory=dict)
     _checked: set[str] = field(default_factory=set)
 
+    def with_tables(self, **tables: DataFrame) -> "SourceTables":
+        """The same sources with some tables replaced (a stream, a snapshot)."""
+        return SourceTables(self.spark, self.root, self.validate, {**self.overrides, **tables})
+
     def table(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         validate = self.validate and name not in self._checked
         df = read_table(self.spark, self.root, name, validate=validate)
         self._checked.add(name)
