@@ -54,9 +54,13 @@ def run_feed_stream(
     destination: str,
     checkpoint: str,
     store: int | None = DEFAULT_STORE,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> None:
-    """Process every file available now, append to ``destination``, then stop."""
+    """Process every file available now, append to ``destination``, then stop.
+
+    ``max_files`` bounds the files per micro-batch; by default each run takes all
+    files that arrived since the last one in one batch.
+    """
     query = (
         feed_stream(static, sales_landing, returns_landing, store, max_files)
         .writeStream.format("parquet")
