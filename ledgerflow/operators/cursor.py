@@ -72,10 +72,12 @@ def read_cursor_values(
     Literals let the cursor predicate reach the scans as pushed filters. Without a
     history every feed starts at ``start``.
     """
+    out = {f: start for f in feeds}
     if history is None:
-        return {f: start for f in feeds}
-    rows = init_cursors(history, feeds, start).collect()
-    return {r["feed"]: (int(r["date"]), int(r["time"]), int(r["nfno"])) for r in rows}
+        return out
+    for r in current_cursors(history.where(F.col("feed").isin(list(feeds)))).collect():
+        out[r["feed"]] = (int(r["date"]), int(r["time"]), int(r["nfno"]))
+    return out
 
 
 def high_water_mark(rows: DataFrame) -> DataFrame:

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(
+    dim: DataFrame, bound: DataFrame | None = None, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Hint a broadcast only when the dimension is proven small.
 
-    Counts the dimension first (a cheap action on a column-pruned scan) and returns
-    it hinted when it has at most ``max_rows`` rows. Otherwise it is returned as is
-    and Spark plans a sort-merge join, which adaptive execution may still turn into a
-    broadcast or split where a key is skewed.
+    ``bound`` is a table with at least as many rows as the dimension (the base table
+    it is filtered or projected from); counting it is answered from Parquet footers
+    without scanning data. When it has at most ``max_rows`` rows the dimension is
+    hinted for broadcast; otherwise Spark plans a sort-merge join, which adaptive
+    execution may still turn into a broadcast or split where a key is skewed.
     """
-    if dim.count() <= max_rows:
+    if (bound if bound is not None else dim).count() <= max_rows:
         return F.broadcast(dim)
     return dim

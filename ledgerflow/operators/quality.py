@@ -53,12 +53,15 @@ def _product_flags(src: SourceTables) -> DataFrame:
     return bounded_broadcast(
         src.prd.select(F.col("no").alias("prdno"), "typeno")
         .join(known, "typeno", "left")
-        .select("prdno", F.lit(1).alias("product_ok"), "category_ok")
+        .select("prdno", F.lit(1).alias("product_ok"), "category_ok"),
+        src.prd,
     )
 
 
 def _customer_flags(src: SourceTables) -> DataFrame:
-    return bounded_broadcast(src.custp.select(F.col("no").alias("custno"), F.lit(1).alias("customer_ok")))
+    return bounded_broadcast(
+        src.custp.select(F.col("no").alias("custno"), F.lit(1).alias("customer_ok")), src.custp
+    )
 
 
 def sale_lines_unmatched(src: SourceTables) -> DataFrame:
@@ -236,7 +239,7 @@ def sku_padding_mismatches(src: SourceTables) -> DataFrame:
             src.xalog2.groupBy("prdno").agg(F.count(F.lit(1)).alias("rows")).withColumn("source_table", F.lit("xalog2")),
         ]
     )
-    catalog = bounded_broadcast(src.prd.select(F.col("no").alias("product_no")))
+    catalog = bounded_broadcast(src.prd.select(F.col("no").alias("product_no")), src.prd)
     missed = codes.join(catalog, F.col("prdno") == F.col("product_no"), "left_anti")
     return (
         missed.join(catalog, F.trim("prdno") == F.trim("product_no"), "inner")

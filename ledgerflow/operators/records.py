@@ -71,7 +71,7 @@ def customer_dimension(custp: DataFrame) -> DataFrame:
 
 def _products(src: SourceTables, sel: Selection) -> DataFrame:
     allow = src.sku_allowlist if sel.allowlist else None
-    return bounded_broadcast(product_dimension(src.prd, src.prdtype, allow))
+    return bounded_broadcast(product_dimension(src.prd, src.prdtype, allow), src.prd)
 
 
 def _record(joined: DataFrame, amount, order_code, key_nfno: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -120,16 +120,23 @@ def sales_rows(src: SourceTables, sel: Selection = Selection()) -> DataFrame:
     products = _products(src, sel)
     lines = src.pxaprd.select("xano", "storeno", "prdno", "qtty").join(products, "prdno", "inner")
     prices = src.xaprd2.select("xano", "storeno", "prdno", "precoUnitario")
+    customers = bounded_broadcast(customer_dimension(src.custp), src.custp)
     if sel.allowlist:
         prices = prices.join(products.select("prdno"), "prdno", "left_semi")
+    else:
+        # Without the product filter every line survives; attach customers to the
+        # (fewer) headers so that no line-level result is shuffled by customer.
+        headers = headers.join(customers, "custno", "inner")
 
     joined = (
         lines.join(headers, "xano", "inner")
         .join(prices, ["xano", "prdno", "storeno"], "inner")
         .drop("storeno")
         .withColumnRenamed("header_store", "storeno")
-        .join(bounded_broadcast(customer_dimension(src.custp)), "custno", "inner")
     )
+    if sel.allowlist:
+        # Allow-listed lines are few: join customers last, to the small result.
+        joined = joined.join(customers, "custno", "inner")
     return _record(
         joined,
         scale_unit_price("precoUnitario"),
@@ -166,7 +173,7 @@ def returns_rows(
     )
     if sel.after is not None:
         joined = joined.where(after_key(["date", "time", "nfNfno"], sel.after))
-    joined = joined.join(bounded_broadcast(customer_dimension(src.custp)), "custno", "inner")
+    joined = joined.join(bounded_broadcast(customer_dimension(src.custp), src.custp), "custno", "inner")
 
     if sign == INCREMENTAL_SIGN:
         amount = return_amount_signed("qtty", "price", "discount")

@@ -45,14 +45,18 @@ def read_table(
 ) -> DataFrame:
     """Read one source table with its declared schema.
 
-    With ``validate`` the Parquet footer schema is checked first (a metadata read, no
-    data scan). The data is then read with the declared schema, so no inference job
-    runs and Catalyst can prune columns and push filters into the scan.
+    With ``validate`` the files' own schema (from the Parquet footer, no data scan)
+    must equal the declaration, and the files are then read as they are, which is
+    the same relation. Without it the declared schema is imposed on the read. Either
+    way no inference job runs over the data and Catalyst prunes columns and pushes
+    filters into the scan.
     """
     declared = schema if schema is not None else SOURCE_TABLES[name]
     path = table_path(root, name)
     if validate:
-        check_schema(name, spark.read.parquet(path).schema, declared)
+        df = spark.read.parquet(path)
+        check_schema(name, df.schema, declared)
+        return df
     return spark.read.schema(declared).parquet(path)
 
 
