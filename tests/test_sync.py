@@ -126,3 +126,33 @@ def test_catch_up_never_splits_a_key(spark, landing, tmp_path):
     history = job.cursors.history().where(F.col("feed") == SALES_FEED).count()
     assert history == 3  # the start cursor and one commit per run
     assert os.path.isdir(job.destination.rows_path)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_replay_equals_brute_force_snapshot_runs(spark, tmp_path, folder_name):
+    from conftest import data_root
+    from ledgerflow.plans.sync import replay_snapshots, run_instants
+
+    folder = os.path.join(data_root(), folder_name)
+    src = load_sources(spark, folder)
+    instants = run_instants(dt.date(2025, 10, 1), dt.date(2027, 1, 1))[::3]
+
+    fast = SyncJob.at(src, str(tmp_path / "fast"))
+    fast.init_state(None)
+    replayed = replay_snapshots(fast, instants, str(tmp_path / "fast" / "staging"))
+    fast_counts = {(r["feed"], r["run_no"]): r["count"] for r in replayed.groupBy("feed", "run_no").count().collect()}
+
+    slow = SyncJob.at(src, str(tmp_path / "slow"))
+    slow.init_state(None)
+    slow_counts = {}
+    for k, t in enumerate(instants, start=1):
+        seen = F.col("loaded_at") < F.lit(t)
+        slow.src = src.with_tables(pxa=src.pxa.where(seen), xalog2=src.xalog2.where(seen))
+        for feed, d in slow.run_incremental().items():
+            if d.rows:
+                slow_counts[(feed, k)] = d.rows
+    assert fast_counts == slow_counts
+    assert fast.cursors.current() == slow.cursors.current()
+    got = sorted(map(tuple, replayed.drop("run_no").collect()), key=str)
+    want = sorted(map(tuple, slow.delivered_rows().collect()), key=str)
+    assert got == want
