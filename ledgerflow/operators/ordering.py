@@ -19,11 +19,22 @@ from pyspark.sql import functions as F
 _PID = "__pid"
 _LOCAL = "__local"
 _OFFSET = "__offset"
+_TIE = "__tie"
 
 
 def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_index") -> DataFrame:
-    """Add a 1-based position of every row in ``order`` (ties in arbitrary order)."""
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Add a 1-based position of every row in ``order`` (ties in arbitrary order).
+
+    Ties are broken by a row id, so range partitioning can split even one key (or
+    one group of identical rows) holding a large share of the data.
+    """
+    full = [*order, F.col(_TIE)]
+    ranged = (
+        df.withColumn(_TIE, F.monotonically_increasing_id())
+        .repartitionByRange(*full)
+        .sortWithinPartitions(*full)
+        .drop(_TIE)
+    )
     numbered = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.col(_PID).cast("long") * F.lit(1 << 33)
     )

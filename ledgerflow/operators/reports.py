@@ -220,3 +220,40 @@ def chunk_summary(rows: DataFrame, chunk_size: int = 100) -> DataFrame:
         F.col("last.key_time").alias("last_time"),
         F.col("last.key_nfno").alias("last_nfno"),
     )
+
+
+def sales_value_by_store_month(sales: DataFrame) -> DataFrame:
+    """Per header store and month: lines, units, line value and distinct invoices.
+
+    ``total_value`` of a sale is a unit price, so the line value is quantity times
+    it; a null date forms its own month.
+    """
+    monthly = sales.withColumn("month", month_text("col_date"))
+    per_invoice = monthly.groupBy("storeno", "month", "col_nfno").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        F.sum(F.col("quantity") * F.col("total_value")).alias("sales_value"),
+    )
+    return per_invoice.groupBy("storeno", "month").agg(
+        F.sum("lines").cast("long").alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("sales_value").alias("sales_value"),
+        F.count("col_nfno").alias("invoices"),
+    )
+
+
+def return_rate_by_sku_month(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per product and month: units sold, units returned and their ratio.
+
+    ``returned`` is positive; ``return_rate`` is null when nothing was sold.
+    """
+    both = sales.select("sku", month_text("col_date").alias("month"), F.col("quantity").alias("sold"), F.lit(None).cast("double").alias("ret")).unionByName(
+        returns.select("sku", month_text("col_date").alias("month"), F.lit(None).cast("double").alias("sold"), (-F.col("quantity")).alias("ret"))
+    )
+    agg = both.groupBy("sku", "month").agg(
+        F.coalesce(F.sum("sold"), F.lit(0.0)).alias("sold"),
+        F.coalesce(F.sum("ret"), F.lit(0.0)).alias("returned"),
+    )
+    return agg.withColumn(
+        "return_rate", F.when(F.col("sold") != 0, F.col("returned") / F.col("sold"))
+    )

@@ -88,3 +88,16 @@ def sku_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
             [], "sku string, forecast_date date, weekday int, units_forecast double"
         )
     return weekday_mean_forecast(sales, end)
+
+
+def sales_value_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line value per header store and month over every store and product."""
+    from ledgerflow.operators.records import sales_rows
+
+    rows = published(sales_rows(sources(spark, source_dir), Selection()), with_store=True)
+    return reports.sales_value_by_store_month(rows)
+
+
+def return_rate_by_sku_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned over sold units per published product and month."""
+    return reports.return_rate_by_sku_month(_sales(spark, source_dir), _returns(spark, source_dir))
