@@ -70,13 +70,6 @@ def union_feeds_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).orderBy("feed_rank", "key_rank")
 
 
-def export_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales increment cut into ordered chunks of at most 100 rows."""
-    from ledgerflow.plans.publish import export_feed_chunks
-
-    return export_feed_chunks(spark, source_dir)
-
-
 def sku_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily units forecast per published product for the four weeks after the data."""
     src = sources(spark, source_dir)
