@@ -122,7 +122,8 @@ def sales_rows(src: SourceTables, sel: Selection = Selection()) -> DataFrame:
     prices = src.xaprd2.select("xano", "storeno", "prdno", "precoUnitario")
     customers = bounded_broadcast(customer_dimension(src.custp), src.custp)
     if sel.allowlist:
-        prices = prices.join(products.select("prdno"), "prdno", "left_semi")
+        # Same broadcast relation as the line join, so Spark builds it once.
+        prices = prices.join(products, "prdno", "left_semi")
     else:
         # Without the product filter every line survives; attach customers to the
         # (fewer) headers so that no line-level result is shuffled by customer.

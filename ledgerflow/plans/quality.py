@@ -95,5 +95,5 @@ def validate_source_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the eight ERP tables with their declared schemas (failing on a
     mismatch) and profile nulls and blanks of every column."""
     sources(spark, source_dir)
-    tables = {name: read_table(spark, source_dir, name, validate=True) for name in ERP_TABLES}
+    tables = {name: read_table(spark, source_dir, name, validate=True, recheck=True) for name in ERP_TABLES}
     return quality.source_profiles(tables)

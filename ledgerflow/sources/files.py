@@ -8,6 +8,7 @@ corrupt cursors and joins downstream. Nullability is not compared.
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,27 +37,32 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
         )
 
 
+# Paths whose files were already checked against their declaration, per session.
+_VERIFIED: "weakref.WeakKeyDictionary[SparkSession, set[tuple[str, str]]]" = weakref.WeakKeyDictionary()
+
+
 def read_table(
     spark: SparkSession,
     root: str,
     name: str,
     schema: T.StructType | None = None,
     validate: bool = True,
+    recheck: bool = False,
 ) -> DataFrame:
     """Read one source table with its declared schema.
 
     With ``validate`` the files' own schema (from the Parquet footer, no data scan)
-    must equal the declaration, and the files are then read as they are, which is
-    the same relation. Without it the declared schema is imposed on the read. Either
-    way no inference job runs over the data and Catalyst prunes columns and pushes
-    filters into the scan.
+    must equal the declaration; a path is checked once per session unless
+    ``recheck`` asks for a fresh check. The data is
+    read with the declared schema, so no inference runs at read time and Catalyst
+    prunes columns and pushes filters into the scan.
     """
     declared = schema if schema is not None else SOURCE_TABLES[name]
     path = table_path(root, name)
-    if validate:
-        df = spark.read.parquet(path)
-        check_schema(name, df.schema, declared)
-        return df
+    verified = _VERIFIED.setdefault(spark, set())
+    if validate and (recheck or (path, declared.simpleString()) not in verified):
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        verified.add((path, declared.simpleString()))
     return spark.read.schema(declared).parquet(path)
 
 
