@@ -156,3 +156,29 @@ def test_replay_equals_brute_force_snapshot_runs(spark, tmp_path, folder_name):
     got = sorted(map(tuple, replayed.drop("run_no").collect()), key=str)
     want = sorted(map(tuple, slow.delivered_rows().collect()), key=str)
     assert got == want
+
+
+def test_multiset_difference_matches_counter(spark):
+    from collections import Counter
+
+    from ledgerflow.plans.sync_jobs import multiset_difference
+
+    left = [("a", 1), ("a", 1), ("a", 1), ("b", None), ("b", None), ("c", 2)]
+    right = [("a", 1), ("b", None), ("b", None), ("b", None), ("d", 4)]
+    schema = "k string, v int"
+    got = Counter(map(tuple, multiset_difference(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).collect()))
+    assert got == Counter(left) - Counter(right)
+
+
+def test_missed_rows_complete_the_replay(spark):
+    from collections import Counter
+
+    from conftest import data_root
+    from ledgerflow.plans.sync_jobs import late_rows_missed, stream_equivalent_rows, sync_replay_snapshots
+
+    folder = os.path.join(data_root(), "sf0.001")
+    stream = Counter(map(tuple, stream_equivalent_rows(spark, folder).collect()))
+    replay = Counter(map(tuple, sync_replay_snapshots(spark, folder).drop("run_no").collect()))
+    missed = Counter(map(tuple, late_rows_missed(spark, folder).collect()))
+    assert replay + missed == stream
+    assert not replay - stream
