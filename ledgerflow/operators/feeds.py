@@ -1,8 +1,8 @@
 """The two published feeds: store-scoped, allow-listed extracts after a cursor or in
 a date window, delivered in raw key order.
 
-The job's configuration mirrors the original sync: store 1, the allow-list table,
-cursors starting at ``(0, 0, 0)`` and a January 2026 backfill window. All of it is
+The default configuration publishes store 1 and the products of the allow-list
+table, starts cursors at ``(0, 0, 0)`` and backfills January 2026. All of it is
 passed as arguments.
 """
 
