@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,12 @@ def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_inde
     numbered = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.col(_PID).cast("long") * F.lit(1 << 33)
     )
-    numbered = numbered.checkpoint(eager=True)
+    # Persist first so the reliable checkpoint writes the rows computed once,
+    # instead of computing them again for the checkpoint files.
+    numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpointed = numbered.checkpoint(eager=True)
+    numbered.unpersist()
+    numbered = checkpointed
     sizes = numbered.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))

@@ -74,12 +74,14 @@ def test_order_codes(spark):
 
 
 def test_phone(spark):
+    # Made-up area codes and phone numbers.
     rows = [("011", "98765-4321"), ("", "987654321"), (None, "1"), ("11", None)]
     got = _one(spark, "a string, t string", rows, format_phone("a", "t"))
     assert got == ["(01)98765-432", "()987654321", None, None]
 
 
 def test_digits_only(spark):
+    # Made-up tax ids in the punctuated forms customers are registered with.
     got = _one(spark, "s string", [("049.321.919-28",), ("74.459.925/1718-49",), (" ",)], digits_only("s"))
     assert got == ["04932191928", "74459925171849", ""]
 
