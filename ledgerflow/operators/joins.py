@@ -1,7 +1,9 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers: broadcast behind a size check, and salting for known hot keys."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +11,70 @@ from pyspark.sql import functions as F
 # by shuffle, where adaptive execution splits skewed keys.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# Customer numbers of the internal accounts (walk-in, transfers, adjustments and the
+# unknown customer 0): each may carry a large share of all transactions.
+HOT_CUSTOMERS: tuple[int, ...] = (0, 1, 2, 3, 4, 5)
+
+# Number of ways a hot key's rows are split in a salted join.
+DEFAULT_SALT_BUCKETS = 64
+
+_SALT = "__salt"
+
+
+def fits_broadcast(dim: DataFrame, bound: DataFrame | None = None, max_rows: int | None = None) -> bool:
+    """Whether ``dim`` is proven small enough to broadcast.
+
+    ``bound`` is a table with at least as many rows as the dimension (the base table
+    it is filtered or projected from); counting it is answered from Parquet footers
+    without scanning data.
+    """
+    limit = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
+    return (bound if bound is not None else dim).count() <= limit
+
 
 def bounded_broadcast(
-    dim: DataFrame, bound: DataFrame | None = None, max_rows: int = DEFAULT_BROADCAST_ROWS
+    dim: DataFrame, bound: DataFrame | None = None, max_rows: int | None = None
 ) -> DataFrame:
     """Hint a broadcast only when the dimension is proven small.
 
-    ``bound`` is a table with at least as many rows as the dimension (the base table
-    it is filtered or projected from); counting it is answered from Parquet footers
-    without scanning data. When it has at most ``max_rows`` rows the dimension is
-    hinted for broadcast; otherwise Spark plans a sort-merge join, which adaptive
-    execution may still turn into a broadcast or split where a key is skewed.
+    Otherwise the dimension is returned as is and Spark plans a sort-merge join,
+    which adaptive execution may still turn into a broadcast or split where a key is
+    skewed.
+    """
+    return F.broadcast(dim) if fits_broadcast(dim, bound, max_rows) else dim
+
+
+def salted_join(
+    big: DataFrame,
+    dim: DataFrame,
+    key: str,
+    hot_keys: Sequence[int],
+    how: str = "inner",
+    buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """Equi-join ``big`` to a dimension unique on ``key``, splitting hot keys.
+
+    Rows of ``big`` whose key is hot are spread over ``buckets`` salts by their row
+    id (so even identical copies spread); the dimension's rows for those keys are
+    repeated once per salt, all other rows keep salt 0. The shuffle then sends each
+    hot key to ``buckets`` tasks instead of one. The result equals the plain join.
     """
-    if (bound if bound is not None else dim).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    if not hot_keys:
+        return big.join(dim, key, how)
+    hot = F.col(key).isin(list(hot_keys))
+    salted_big = big.withColumn(
+        _SALT, F.when(hot, F.pmod(F.monotonically_increasing_id(), F.lit(buckets))).otherwise(F.lit(0))
+    )
+    salts = F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.withColumn(_SALT, F.explode(salts.cast("array<bigint>")))
+    return salted_big.join(salted_dim, [key, _SALT], how).drop(_SALT)
+
+
+def customer_join(
+    big: DataFrame, customers: DataFrame, bound: DataFrame, key: str = "custno", how: str = "inner"
+) -> DataFrame:
+    """Join customers: broadcast while small, else a shuffle join salted on the
+    internal accounts, which may hold a large share of all rows."""
+    if fits_broadcast(customers, bound):
+        return big.join(F.broadcast(customers), key, how)
+    return salted_join(big, customers, key, HOT_CUSTOMERS, how)

@@ -32,7 +32,7 @@ from ledgerflow.functions.text import (
     sku_number,
     trim_sku,
 )
-from ledgerflow.operators.joins import bounded_broadcast
+from ledgerflow.operators.joins import bounded_broadcast, customer_join
 from ledgerflow.sources.files import SourceTables
 
 
@@ -58,10 +58,10 @@ def _product_flags(src: SourceTables) -> DataFrame:
     )
 
 
-def _customer_flags(src: SourceTables) -> DataFrame:
-    return bounded_broadcast(
-        src.custp.select(F.col("no").alias("custno"), F.lit(1).alias("customer_ok")), src.custp
-    )
+def _with_customer_flag(rows: DataFrame, src: SourceTables) -> DataFrame:
+    """Left-join ``customer_ok`` (1 when ``custno`` names a customer)."""
+    flags = src.custp.select(F.col("no").alias("custno"), F.lit(1).alias("customer_ok"))
+    return customer_join(rows, flags, src.custp, how="left")
 
 
 def sale_lines_unmatched(src: SourceTables) -> DataFrame:
@@ -72,8 +72,7 @@ def sale_lines_unmatched(src: SourceTables) -> DataFrame:
     product without a known category.
     """
     headers = (
-        src.pxa.select("xano", "custno")
-        .join(_customer_flags(src), "custno", "left")
+        _with_customer_flag(src.pxa.select("xano", "custno"), src)
         .groupBy("xano")
         .agg(F.lit(1).alias("header_ok"), F.max("customer_ok").alias("customer_ok"))
     )
@@ -110,10 +109,11 @@ def return_rows_unmatched(src: SourceTables) -> DataFrame:
         .distinct()
         .withColumn("invoice_ok", F.lit(1))
     )
+    negative = src.xalog2.where(F.col("qtty") < 0).select(
+        "xano", "storeno", "custno", "prdno", "date", "qtty"
+    )
     moves = (
-        src.xalog2.where(F.col("qtty") < 0)
-        .select("xano", "storeno", "custno", "prdno", "date", "qtty")
-        .join(_customer_flags(src), "custno", "left")
+        _with_customer_flag(negative, src)
         .join(_product_flags(src), "prdno", "left")
         .join(invoices, ["storeno", "xano"], "left")
     )

@@ -32,7 +32,7 @@ from ledgerflow.functions.text import (
     order_code_from_invoice,
     trim_sku,
 )
-from ledgerflow.operators.joins import bounded_broadcast
+from ledgerflow.operators.joins import bounded_broadcast, customer_join
 from ledgerflow.operators.products import product_dimension
 from ledgerflow.sources.files import SourceTables
 from ledgerflow.sources.schemas import KEY_COLUMNS, RECORD_COLUMNS
@@ -120,14 +120,14 @@ def sales_rows(src: SourceTables, sel: Selection = Selection()) -> DataFrame:
     products = _products(src, sel)
     lines = src.pxaprd.select("xano", "storeno", "prdno", "qtty").join(products, "prdno", "inner")
     prices = src.xaprd2.select("xano", "storeno", "prdno", "precoUnitario")
-    customers = bounded_broadcast(customer_dimension(src.custp), src.custp)
+    customers = customer_dimension(src.custp)
     if sel.allowlist:
         # Same broadcast relation as the line join, so Spark builds it once.
         prices = prices.join(products, "prdno", "left_semi")
     else:
         # Without the product filter every line survives; attach customers to the
         # (fewer) headers so that no line-level result is shuffled by customer.
-        headers = headers.join(customers, "custno", "inner")
+        headers = customer_join(headers, customers, src.custp)
 
     joined = (
         lines.join(headers, "xano", "inner")
@@ -137,7 +137,7 @@ def sales_rows(src: SourceTables, sel: Selection = Selection()) -> DataFrame:
     )
     if sel.allowlist:
         # Allow-listed lines are few: join customers last, to the small result.
-        joined = joined.join(customers, "custno", "inner")
+        joined = customer_join(joined, customers, src.custp)
     return _record(
         joined,
         scale_unit_price("precoUnitario"),
@@ -174,7 +174,7 @@ def returns_rows(
     )
     if sel.after is not None:
         joined = joined.where(after_key(["date", "time", "nfNfno"], sel.after))
-    joined = joined.join(bounded_broadcast(customer_dimension(src.custp), src.custp), "custno", "inner")
+    joined = customer_join(joined, customer_dimension(src.custp), src.custp)
 
     if sign == INCREMENTAL_SIGN:
         amount = return_amount_signed("qtty", "price", "discount")

@@ -89,3 +89,25 @@ def test_all_stores_tags_header_store(spark, edge):
 def test_allowed_products_keep_uncategorised(spark, edge):
     rows = {r["sku"]: r["category"] for r in feeds.allowed_products_job(spark, edge).collect()}
     assert rows == {"101": "PANEL", "102": "PANEL", "103": None}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_shuffled_and_salted_customer_join_equal_broadcast(spark, folder_name, monkeypatch):
+    import os
+
+    from conftest import data_root
+    from ledgerflow.operators import joins
+
+    folder = os.path.join(data_root(), folder_name)
+    want = {name: sorted(map(tuple, getattr(feeds, name)(spark, folder).collect()), key=str)
+            for name in ("sales_record_all", "returns_record_all", "sales_extract_full")}
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name, rows in want.items():
+            df = getattr(feeds, name)(spark, folder)
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "__salt" in plan
+            assert sorted(map(tuple, df.collect()), key=str) == rows
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
