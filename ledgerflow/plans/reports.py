@@ -59,15 +59,31 @@ def returns_matched_to_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def union_feeds_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Both incremental feeds in destination order: sales first, each by key rank."""
+    """Both incremental feeds in destination order: sales first, each by key rank.
+
+    One distributed dense rank over ``(feed_rank, key)`` serves both feeds; each
+    feed's ranks are then shifted to start at 1 using its smallest rank (a two-row
+    aggregate).
+    """
     src = sources(spark, source_dir)
     cursors = read_cursor_values(src.feed_cursor)
-    parts = []
-    for rank, feed in ((1, SALES_FEED), (2, RETURNS_FEED)):
-        rows = feed_rows(src, feed, after=cursors[feed])
-        ranked = with_dense_key_rank(rows, KEY_COLUMNS, "key_rank")
-        parts.append(ranked.select(*RECORD_COLUMNS, F.lit(rank).alias("feed_rank"), "key_rank"))
-    return parts[0].unionByName(parts[1]).orderBy("feed_rank", "key_rank")
+    parts = [
+        feed_rows(src, feed, after=cursors[feed]).select(
+            *RECORD_COLUMNS, *KEY_COLUMNS, F.lit(rank).alias("feed_rank")
+        )
+        for rank, feed in ((1, SALES_FEED), (2, RETURNS_FEED))
+    ]
+    ranked = with_dense_key_rank(parts[0].unionByName(parts[1]), ["feed_rank", *KEY_COLUMNS], "global_rank")
+    first = ranked.groupBy("feed_rank").agg(F.min("global_rank").alias("first_rank"))
+    return (
+        ranked.join(F.broadcast(first), "feed_rank")
+        .select(
+            *RECORD_COLUMNS,
+            "feed_rank",
+            (F.col("global_rank") - F.col("first_rank") + 1).alias("key_rank"),
+        )
+        .orderBy("feed_rank", "key_rank")
+    )
 
 
 def sku_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
