@@ -174,7 +174,9 @@ class Destination:
         return attempt
 
     def attempt_rows(self, attempt: str) -> DataFrame:
-        data = _read_or_none(self.spark, self.rows_path, ROWS_SCHEMA)
+        """Rows of one attempt; only that attempt's folders are listed."""
+        path = f"{self.rows_path}/feed=*/batch=*/attempt={attempt}"
+        data = _read_or_none(self.spark, path, ROWS_SCHEMA, base=self.rows_path)
         if data is None:
             return self.spark.createDataFrame([], ROWS_SCHEMA)
         return data.where(F.col("attempt") == attempt)

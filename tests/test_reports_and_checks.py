@@ -22,7 +22,9 @@ def sf(spark):
     return os.path.join(data_root(), "sf0.01")
 
 
-def test_approx_distinct_within_five_percent(spark, sf):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, folder):
+    sf = os.path.join(data_root(), folder)
     approx = {(r[0], r[1]): r[2] for r in reports.approx_distinct_customers_by_store_month(spark, sf).collect()}
     pxa = pd.read_parquet(os.path.join(sf, "pxa.parquet"))
     pxa = pxa[pxa["custno"].notna()]
