@@ -77,14 +77,20 @@ def number_chunks(rows: DataFrame, chunk_size: int) -> DataFrame:
 def write_export(
     spark: SparkSession, rows: DataFrame, export: str, batch: str, chunk_size: int = 100
 ) -> tuple[int, tuple[int, int, int] | None]:
-    """Append one batch to a CSV export; return its row count and high-water mark.
+    """Render, number and append one batch to a CSV export (see ``write_chunks``)."""
+    return write_chunks(spark, number_chunks(render_text(rows), chunk_size), export, batch)
 
-    The rows are numbered once into a checkpoint, so the count, the key and the files
-    all describe the same rows. The header is written first, only if the export
-    holds no header yet; the batch is then written with one part per chunk. An empty
-    batch writes nothing at all.
+
+def write_chunks(
+    spark: SparkSession, numbered: DataFrame, export: str, batch: str
+) -> tuple[int, tuple[int, int, int] | None]:
+    """Append numbered, rendered rows to a CSV export; return count and high-water mark.
+
+    The rows were numbered once into a checkpoint, so the count, the key and the
+    files all describe the same rows. The header is written first, only if the
+    export holds no header yet; the batch is then written with one part per chunk.
+    An empty batch writes nothing at all.
     """
-    numbered = number_chunks(render_text(rows), chunk_size)
     stats = numbered.agg(
         F.count(F.lit(1)).alias("rows"), F.max(committed_key(*KEY_COLUMNS)).alias("k")
     ).first()

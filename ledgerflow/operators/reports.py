@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import date_from_key, month_text
 from ledgerflow.functions.text import order_code_from_invoice
-from ledgerflow.operators.ordering import with_row_index
 
 
 def daily_sales_by_category(sales: DataFrame) -> DataFrame:
@@ -201,10 +200,13 @@ def chunk_summary(rows: DataFrame, chunk_size: int = 100) -> DataFrame:
 
     One row per chunk with its size and the raw keys of its first and last row.
     """
-    order = [F.col(c).asc_nulls_first() for c in ("key_date", "key_time", "key_nfno")]
-    numbered = with_row_index(rows, order, "position").withColumn(
-        "chunk_no", (F.floor((F.col("position") - 1) / F.lit(chunk_size)) + 1).cast("int")
-    )
+    from ledgerflow.operators.publish import number_chunks
+
+    return summarize_chunks(number_chunks(rows, chunk_size))
+
+
+def summarize_chunks(numbered: DataFrame) -> DataFrame:
+    """Size and first and last raw key of every chunk of numbered rows."""
     key = F.struct("key_date", "key_time", "key_nfno")
     return numbered.groupBy("chunk_no").agg(
         F.count(F.lit(1)).cast("int").alias("rows"),

@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators.cursor import RETURNS_FEED, SALES_FEED, read_cursor_values
 from ledgerflow.operators.delivery import CursorStore, increment_batch
 from ledgerflow.operators.feeds import feed_rows
-from ledgerflow.operators.publish import read_export_rows, write_export
-from ledgerflow.operators.reports import chunk_summary
+from ledgerflow.operators.publish import (
+    number_chunks,
+    read_export_rows,
+    render_text,
+    write_chunks,
+    write_export,
+)
+from ledgerflow.operators.reports import summarize_chunks
 from ledgerflow.plans.feeds import sources
 from ledgerflow.session import new_work_folder
 from ledgerflow.sources.files import SourceTables
@@ -57,10 +63,15 @@ def publish_returns_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_feed_chunks(spark: SparkSession, source_dir: str, chunk_size: int = 100) -> DataFrame:
-    """Write the sales increment as chunked export parts and summarise each chunk."""
+    """Write the sales increment as chunked export parts and summarise each chunk.
+
+    The rows are numbered once; the parts written and the summary returned both come
+    from that numbering.
+    """
     src = sources(spark, source_dir)
     cursor = read_cursor_values(src.feed_cursor)[SALES_FEED]
     rows = feed_rows(src, SALES_FEED, after=cursor).select(*RECORD_COLUMNS, *KEY_COLUMNS)
+    numbered = number_chunks(render_text(rows), chunk_size)
     folder = new_work_folder(spark, "export-chunks")
-    write_export(spark, rows, f"{folder}/export", increment_batch(cursor), chunk_size)
-    return chunk_summary(rows, chunk_size)
+    write_chunks(spark, numbered, f"{folder}/export", increment_batch(cursor))
+    return summarize_chunks(numbered)

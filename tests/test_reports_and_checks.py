@@ -103,3 +103,12 @@ def test_cursor_reaches_the_scan_and_plans_stay_native(spark, sf):
         text = _plan(getattr(feeds, name)(spark, sf))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_command_line_runner_writes_parquet(spark, sf, tmp_path):
+    from ledgerflow.__main__ import main
+
+    out = str(tmp_path / "cursors")
+    main(["cursor_read", sf, "--output", out])
+    got = {r["feed"] for r in spark.read.parquet(out).collect()}
+    assert got == {"pxa", "xalog2"}
