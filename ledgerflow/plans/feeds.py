@@ -84,10 +84,3 @@ def allowed_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog products the feeds may publish, with their category."""
     src = sources(spark, source_dir)
     return allowed_products(src.prd, src.prdtype, src.sku_allowlist)
-
-
-def unrestricted(src: SourceTables, feed: str) -> DataFrame:
-    """Every row of a feed's record, any store, product or key (with store and key)."""
-    if feed == SALES_FEED:
-        return sales_rows(src, Selection())
-    return returns_rows(src, Selection())
