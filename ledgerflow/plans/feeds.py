@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators.cursor import RETURNS_FEED, SALES_FEED, START_CURSOR, read_cursor_values
 from ledgerflow.operators.feeds import DEFAULT_BACKFILL_WINDOW, feed_extract
 from ledgerflow.operators.products import allowed_products
-from ledgerflow.operators.records import Selection, published, returns_rows, sales_rows
+from ledgerflow.operators.records import published, returns_rows, sales_rows
 from ledgerflow.session import apply_job_conf
 from ledgerflow.sources.files import SourceTables, load_sources
 
