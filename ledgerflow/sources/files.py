@@ -30,8 +30,11 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
 
 
 def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None:
-    """Raise SchemaMismatchError unless names, order and types agree."""
-    if _shape(found) != _shape(declared):
+    """Raise SchemaMismatchError unless the column names and their types agree.
+
+    Parquet columns are read by name, so only their order may differ.
+    """
+    if sorted(_shape(found)) != sorted(_shape(declared)):
         raise SchemaMismatchError(
             f"table {name!r}: files have {_shape(found)}, declared {_shape(declared)}"
         )

@@ -112,3 +112,13 @@ def test_command_line_runner_writes_parquet(spark, sf, tmp_path):
     main(["cursor_read", sf, "--output", out])
     got = {r["feed"] for r in spark.read.parquet(out).collect()}
     assert got == {"pxa", "xalog2"}
+
+
+def test_column_order_alone_is_accepted(spark, tmp_path):
+    spark.createDataFrame([(1, 2)], "storeno int, no int").select("no", "storeno").write.parquet(
+        str(tmp_path / "prdtype.parquet")
+    )
+    with pytest.raises(SchemaMismatchError):
+        read_table(spark, str(tmp_path), "prdtype")
+    spark.createDataFrame([("a", 1)], "name string, no int").write.parquet(str(tmp_path / "ok" / "prdtype.parquet"))
+    assert read_table(spark, str(tmp_path / "ok"), "prdtype").columns == ["no", "name"]
