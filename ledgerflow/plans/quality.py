@@ -31,63 +31,78 @@ def return_rows_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale-line keys with two or more price rows, which multiply extract rows."""
     return quality.price_conflicts(sources(spark, source_dir))
 
 
 def return_invoice_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Negative-movement transactions without exactly one invoice in their store."""
     return quality.return_invoice_conflicts(sources(spark, source_dir))
 
 
 def cross_store_line_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale lines under a header of another store, which enter that store's feed."""
     return quality.cross_store_line_headers(sources(spark, source_dir))
 
 
 def redelivered_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct whole rows and extra copies of every source table."""
     src = sources(spark, source_dir)
     return quality.redelivered_rows({name: src.table(name) for name in SOURCE_TABLES})
 
 
 def invalid_date_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw date keys that are not real calendar days; such rows publish a null date."""
     return quality.invalid_date_keys(sources(spark, source_dir))
 
 
 def sku_padding_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line and movement codes that match a product only after trimming."""
     return quality.sku_padding_mismatches(sources(spark, source_dir))
 
 
 def sku_code_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product codes the integer allow-list test treats specially."""
     return quality.sku_code_anomalies(sources(spark, source_dir).prd)
 
 
 def duplicate_customers_by_tax_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tax ids, digits only, registered on two or more customers."""
     return quality.duplicate_customers_by_tax_id(sources(spark, source_dir).custp)
 
 
 def customer_contact_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer part of the published record for every customer."""
     return quality.customer_contact_normalized(sources(spark, source_dir).custp)
 
 
 def order_codes_from_doc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The return order code of every distinct document text."""
     return quality.order_codes_from_doc(sources(spark, source_dir).xalog2)
 
 
 def order_codes_from_invoice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales order code of every distinct invoice number and series."""
     return quality.order_codes_from_invoice(sources(spark, source_dir).pxa)
 
 
 def return_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both sign conventions of the return amount for every negative movement."""
     return quality.return_amounts(sources(spark, source_dir).xalog2)
 
 
 def date_key_forms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw date key with its parsed date, ISO and compact texts."""
     return quality.date_key_forms(sources(spark, source_dir))
 
 
 def cursor_blocking_future_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows dated after their load day, which would block a cursor."""
     return quality.cursor_blocking_future_rows(sources(spark, source_dir))
 
 
 def store_feed_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late each store's headers and movements reach the landing tables."""
     return quality.store_feed_freshness(sources(spark, source_dir))
 
 
