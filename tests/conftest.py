@@ -56,7 +56,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("0null",)
-        return ("1num", round(v, 6) + 0.0)
+        # 12 significant digits: sums of many doubles differ in the last bits
+        # depending on the order they are added in.
+        return ("1num", float(f"{v:.12g}") + 0.0)
     if isinstance(v, bool):
         return ("1num", float(v))
     if isinstance(v, int):
@@ -77,7 +79,7 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
 
 
 def assert_same_rows(df, con, sql: str) -> int:
-    """Spark result equals the SQL result as a multiset (floats to 6 places)."""
+    """Spark result equals the SQL result as a multiset (floats to 12 digits)."""
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
