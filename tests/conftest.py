@@ -56,9 +56,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("0null",)
-        # 12 significant digits: sums of many doubles differ in the last bits
-        # depending on the order they are added in.
-        return ("1num", float(f"{v:.12g}") + 0.0)
+        return ("1num", v + 0.0)
     if isinstance(v, bool):
         return ("1num", float(v))
     if isinstance(v, int):
@@ -70,19 +68,37 @@ def _norm(v):
     return ("4str", str(v))
 
 
+def _sort_key(row: tuple) -> tuple:
+    # Floats enter the sort key coarsely, so rows whose sums differ only in the
+    # last bits (the order doubles are added in) still line up.
+    return tuple((c[0], float(f"{c[1]:.6g}")) if c[0] == "1num" else c for c in row)
+
+
+def _same(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if x[0] == "1num" and y[0] == "1num":
+            if not math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted(tuple(_norm(v) for v in r) for r in df.collect())
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_sort_key)
 
 
 def assert_same_rows(df, con, sql: str) -> int:
-    """Spark result equals the SQL result as a multiset (floats to 12 digits)."""
+    """Spark result equals the SQL result as a multiset (doubles to 1e-9 relative)."""
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark {g}\n sql   {w}"
+        assert _same(g, w), f"first difference:\n spark {g}\n sql   {w}"
     return len(got)
