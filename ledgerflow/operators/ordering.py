@@ -17,6 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import checkpoint_root
+
 _PID = "__pid"
 _LOCAL = "__local"
 _OFFSET = "__offset"
@@ -41,6 +43,7 @@ def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_inde
     )
     # Persist first so the reliable checkpoint writes the rows computed once,
     # instead of computing them again for the checkpoint files.
+    checkpoint_root(df.sparkSession)
     numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
     checkpointed = numbered.checkpoint(eager=True)
     numbered.unpersist()

@@ -62,14 +62,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs write their state, destinations and lineage cuts below it. Only when the
     session names none (a local test run) a fresh local folder is made and set.
     """
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a remote session: the server owns the checkpoint directory
+    if sc is not None:
+        root = root or sc.getConf().get("spark.checkpoint.dir", None)
+        if not root:
+            if sc.getCheckpointDir() is None:
+                sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
+            root = sc.getCheckpointDir()
+        elif sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
     if not root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
-        root = sc.getCheckpointDir()
-    elif sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
 
 
