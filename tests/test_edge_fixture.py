@@ -111,3 +111,23 @@ def test_shuffled_and_salted_customer_join_equal_broadcast(spark, folder_name, m
             assert sorted(map(tuple, df.collect()), key=str) == rows
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_salted_join_on_a_stream(spark, tmp_path):
+    from ledgerflow.operators.joins import salted_join
+
+    rows = [(i, 1 if i % 3 else i) for i in range(60)]
+    spark.createDataFrame(rows, "id long, custno long").write.parquet(str(tmp_path / "in"))
+    dim = spark.createDataFrame([(c, f"c{c}") for c in range(60)], "custno long, name string")
+    stream = spark.readStream.schema("id long, custno long").parquet(str(tmp_path / "in"))
+    query = (
+        salted_join(stream, dim, "custno", [1], buckets=4)
+        .writeStream.format("parquet")
+        .option("path", str(tmp_path / "out"))
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    got = sorted((r["id"], r["name"]) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert got == sorted((i, f"c{c}") for i, c in rows)
