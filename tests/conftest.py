@@ -68,10 +68,16 @@ def _norm(v):
     return ("4str", str(v))
 
 
+def _coarse(c: tuple) -> tuple:
+    if c[0] != "1num" or c[1].is_integer():
+        return c
+    return (c[0], float(f"{c[1]:.6g}"))
+
+
 def _sort_key(row: tuple) -> tuple:
-    # Floats enter the sort key coarsely, so rows whose sums differ only in the
-    # last bits (the order doubles are added in) still line up.
-    return tuple((c[0], float(f"{c[1]:.6g}")) if c[0] == "1num" else c for c in row)
+    # Fractional numbers enter the sort key coarsely, so rows whose sums differ only
+    # in the last bits (the order doubles are added in) still line up.
+    return (tuple(_coarse(c) for c in row), row)
 
 
 def _same(a: tuple, b: tuple) -> bool:
