@@ -15,6 +15,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 JOB_CONF: dict[str, str] = {
+    # Runtime bloom filters let a filtered side (store-1 headers after the cursor,
+    # allow-listed lines) prune the scan of a large joined table before its shuffle;
+    # allow building them from sides up to 1 GiB (the filter itself stays bounded).
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
