@@ -15,12 +15,14 @@ unmatched streaming row is not retried.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators.cursor import RETURNS_FEED, SALES_FEED
 from ledgerflow.operators.feeds import DEFAULT_STORE, feed_rows, tag_feed
+from ledgerflow.operators.products import product_dimension
 from ledgerflow.operators.records import published
 from ledgerflow.sources.files import SourceTables
-from ledgerflow.sources.schemas import PXA, XALOG2
+from ledgerflow.sources.schemas import PXA, SOURCE_TABLES, XALOG2
 
 
 def read_landing(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
@@ -47,6 +49,28 @@ def feed_stream(
     return tag_feed(published(sales), SALES_FEED).unionByName(tag_feed(published(returns), RETURNS_FEED))
 
 
+def prune_static(static: SourceTables, staging: str, store: int | None = DEFAULT_STORE) -> SourceTables:
+    """Write the static sides once, cut to what a feed can join, and use those.
+
+    A stream-static join reads its static side again in every micro-batch. Lines and
+    prices are cut to allow-listed products and invoices to the feed's store, so each
+    batch scans those small tables instead of the full ones. The cut tables keep the
+    declared columns; they must be rebuilt when the static tables change.
+    """
+    spark = static.spark
+    allowed = product_dimension(static.prd, static.prdtype, static.sku_allowlist).select("prdno")
+    cut = {
+        "pxaprd": static.pxaprd.join(allowed, "prdno", "left_semi"),
+        "xaprd2": static.xaprd2.join(allowed, "prdno", "left_semi"),
+        "inv": static.inv if store is None else static.inv.where(F.col("storeno") == F.lit(store)),
+    }
+    tables = {}
+    for name, df in cut.items():
+        df.write.mode("errorifexists").parquet(f"{staging}/{name}")
+        tables[name] = spark.read.schema(SOURCE_TABLES[name]).parquet(f"{staging}/{name}")
+    return static.with_tables(**tables)
+
+
 def run_feed_stream(
     static: SourceTables,
     sales_landing: str,
@@ -55,12 +79,16 @@ def run_feed_stream(
     checkpoint: str,
     store: int | None = DEFAULT_STORE,
     max_files: int | None = None,
+    staging: str | None = None,
 ) -> None:
     """Process every file available now, append to ``destination``, then stop.
 
     ``max_files`` bounds the files per micro-batch; by default each run takes all
-    files that arrived since the last one in one batch.
+    files that arrived since the last one in one batch. With ``staging`` the static
+    sides are first cut to what the feeds can join (``prune_static``).
     """
+    if staging is not None:
+        static = prune_static(static, staging, store)
     query = (
         feed_stream(static, sales_landing, returns_landing, store, max_files)
         .writeStream.format("parquet")
