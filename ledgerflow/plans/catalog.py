@@ -50,6 +50,7 @@ JOBS = {
     "returns_matched_to_sales": reports.returns_matched_to_sales,
     "union_feeds_ordered": reports.union_feeds_ordered,
     "sku_demand_forecast": reports.sku_demand_forecast,
+    "sku_forecast_backtest": reports.sku_forecast_backtest,
     "sales_value_by_store_month": reports.sales_value_by_store_month,
     "return_rate_by_sku_month": reports.return_rate_by_sku_month,
     "export_chunks": publish.export_feed_chunks,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import reports
 from ledgerflow.operators.cursor import RETURNS_FEED, SALES_FEED, read_cursor_values
 from ledgerflow.operators.feeds import feed_rows
-from ledgerflow.operators.forecast import history_end, weekday_mean_forecast
+from ledgerflow.operators.forecast import forecast_backtest, history_end, trailing_mean_forecast
 from ledgerflow.operators.ordering import with_dense_key_rank
 from ledgerflow.operators.records import Selection, published, returns_rows
 from ledgerflow.plans.feeds import sources
@@ -96,7 +96,7 @@ def sku_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
         return spark.createDataFrame(
             [], "sku string, forecast_date date, weekday int, units_forecast double"
         )
-    return weekday_mean_forecast(sales, end)
+    return trailing_mean_forecast(sales, end)
 
 
 def sales_value_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,3 +110,19 @@ def sales_value_by_store_month(spark: SparkSession, source_dir: str) -> DataFram
 def return_rate_by_sku_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returned over sold units per published product and month."""
     return reports.return_rate_by_sku_month(_sales(spark, source_dir), _returns(spark, source_dir))
+
+
+def sku_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out error of the daily units forecast per published product: the
+    forecast made four weeks before the data ends, against what was then sold."""
+    src = sources(spark, source_dir)
+    sales = published(feed_rows(src, SALES_FEED))
+    last_load = src.pxa.agg(F.max(F.to_date("loaded_at"))).first()[0]
+    end = history_end(sales, last_load)
+    if end is None:
+        return spark.createDataFrame(
+            [],
+            "sku string, days bigint, mean_actual double, mean_forecast double, mae double, "
+            "mae_zero_forecast double, rmse double, rmse_zero_forecast double",
+        )
+    return forecast_backtest(sales, end)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from ledgerflow.operators.forecast import weekday_mean_forecast
+from ledgerflow.operators.forecast import trailing_mean_forecast
 from ledgerflow.plans import feeds, reports
 from ledgerflow.sources.files import SchemaMismatchError, read_table
 
@@ -71,7 +71,7 @@ def test_weekday_forecast_matches_brute_force(spark):
     rows.append(("103", dt.date(2025, 1, 1), 9.0))  # only sold before the history window
     sales = spark.createDataFrame(rows, "sku string, col_date date, quantity double")
     end = start + dt.timedelta(days=69)
-    got = {(r["sku"], r["forecast_date"]): r["units_forecast"] for r in weekday_mean_forecast(sales, end, 14, 4).collect()}
+    got = {(r["sku"], r["forecast_date"]): r["units_forecast"] for r in trailing_mean_forecast(sales, end, 14, 4, by_weekday=True).collect()}
     frame = pd.DataFrame(rows, columns=["sku", "col_date", "quantity"])
     window = frame[(frame["col_date"] > end - dt.timedelta(days=28)) & (frame["col_date"] <= end)]
     want = {}
@@ -122,3 +122,37 @@ def test_column_order_alone_is_accepted(spark, tmp_path):
         read_table(spark, str(tmp_path), "prdtype")
     spark.createDataFrame([("a", 1)], "name string, no int").write.parquet(str(tmp_path / "ok" / "prdtype.parquet"))
     assert read_table(spark, str(tmp_path / "ok"), "prdtype").columns == ["no", "name"]
+
+
+def test_forecast_backtest_matches_brute_force(spark):
+    from ledgerflow.operators.forecast import forecast_backtest
+
+    start = dt.date(2026, 1, 1)
+    rows = [("101", start + dt.timedelta(days=i), float((i * 7) % 5)) for i in range(100) if i % 2]
+    sales = spark.createDataFrame(rows, "sku string, col_date date, quantity double")
+    end = start + dt.timedelta(days=99)
+    got = forecast_backtest(sales, end, 14, 4, by_weekday=True).first()
+    frame = pd.DataFrame(rows, columns=["sku", "col_date", "quantity"])
+    cutoff = end - dt.timedelta(days=14)
+    hist = frame[(frame["col_date"] > cutoff - dt.timedelta(days=28)) & (frame["col_date"] <= cutoff)]
+    errors, actuals, forecasts = [], [], []
+    for h in range(1, 15):
+        day = cutoff + dt.timedelta(days=h)
+        f = hist[hist["col_date"].map(lambda d: d.weekday()) == day.weekday()]["quantity"].sum() / 4
+        a = frame[frame["col_date"] == day]["quantity"].sum()
+        errors.append(abs(f - a))
+        actuals.append(a)
+        forecasts.append(f)
+    assert got["days"] == 14
+    assert got["mae"] == pytest.approx(sum(errors) / 14)
+    assert got["mean_actual"] == pytest.approx(sum(actuals) / 14)
+    assert got["mean_forecast"] == pytest.approx(sum(forecasts) / 14)
+
+
+def test_pooled_forecast_is_the_trailing_daily_mean(spark):
+    start = dt.date(2026, 3, 1)
+    rows = [("101", start + dt.timedelta(days=i), 7.0) for i in range(0, 28, 2)]
+    sales = spark.createDataFrame(rows, "sku string, col_date date, quantity double")
+    end = start + dt.timedelta(days=27)
+    got = {r["units_forecast"] for r in trailing_mean_forecast(sales, end, 7, 4).collect()}
+    assert got == {7.0 * 14 / 28}
