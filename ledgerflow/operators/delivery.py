@@ -104,6 +104,7 @@ class CursorStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._current: dict[str, tuple[int, int, int]] | None = None
 
     def history(self) -> DataFrame | None:
         return _read_or_none(self.spark, self.path, HISTORY_SCHEMA)
@@ -111,24 +112,38 @@ class CursorStore:
     def seed(self, history: DataFrame) -> None:
         """Copy an existing cursor history in (feed, key and save time only)."""
         history.select(*[f.name for f in HISTORY_SCHEMA.fields]).write.mode("append").parquet(self.path)
+        self._current = None
 
     def current(self) -> dict[str, tuple[int, int, int]]:
-        """Current cursor per feed present in the history (one row per feed)."""
-        history = self.history()
-        if history is None:
-            return {}
-        return {
-            r["feed"]: (int(r["date"]), int(r["time"]), int(r["nfno"]))
-            for r in current_cursors(history).collect()
-        }
+        """Current cursor per feed present in the history (one row per feed).
+
+        Read from the table once; this store's own commits keep it up to date.
+        """
+        if self._current is None:
+            history = self.history()
+            self._current = (
+                {}
+                if history is None
+                else {
+                    r["feed"]: (int(r["date"]), int(r["time"]), int(r["nfno"]))
+                    for r in current_cursors(history).collect()
+                }
+            )
+        return dict(self._current)
 
     def commit(self, cursors: dict[str, tuple[int, int, int]]) -> None:
         """Append one new state row per feed; older rows stay."""
         if not cursors:
             return
+        current = self.current()
         now = _now()
         rows = [(feed, int(k[0]), int(k[1]), int(k[2]), now) for feed, k in cursors.items()]
         self.spark.createDataFrame(rows, HISTORY_SCHEMA).write.mode("append").parquet(self.path)
+        for feed, key in cursors.items():
+            key = (int(key[0]), int(key[1]), int(key[2]))
+            if feed not in current or key > current[feed]:
+                current[feed] = key
+        self._current = current
 
 
 class Destination:
