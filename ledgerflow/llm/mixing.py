@@ -25,7 +25,8 @@ TOPICS = {
     "listing": [" | "],
     "contact": ["@", "phone", "555-"],
 }
-TOLERANCE = 1e-4
+#: Sweeps end when they move no more than this share of all tokens.
+TOLERANCE = 1e-3
 SWEEPS = 50
 
 
