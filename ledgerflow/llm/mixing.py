@@ -64,9 +64,10 @@ def raked_cells(cells: DataFrame, targets: dict[str, float | dict[str, float]] =
         fitted = cells.withColumn("before", F.col("weight"))
         for name, target in wanted.items():
             now = fitted.groupBy(name).agg(F.sum("weight").alias("now"))
-            factor = now.join(target, name).select(name, F.try_divide("wanted", "now").alias("factor"))
+            factor = now.join(target.hint("merge"), name).select(name, F.try_divide("wanted", "now").alias("factor"))
             scaled = F.least(F.col("weight") * F.coalesce("factor", F.lit(0.0)), natural / keep)
-            fitted = fitted.join(factor, name).withColumn("weight", scaled).drop("factor")
+            # A merge join: the many small broadcasts of all sweeps would fill the driver.
+            fitted = fitted.join(factor.hint("merge"), name).withColumn("weight", scaled).drop("factor")
         fitted = written(fitted, "cells")
         moved = fitted.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0]
         cells = fitted.drop("before")
