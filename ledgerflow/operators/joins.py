@@ -54,21 +54,17 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join ``big`` to a dimension unique on ``key``, splitting hot keys.
 
-    Rows of ``big`` whose key is hot are spread over ``buckets`` salts by their row
-    id (so even identical copies spread; a random salt on streams); the dimension's
-    rows for those keys are repeated once per salt, all other rows keep salt 0. The
+    Rows of ``big`` whose key is hot or null are spread over ``buckets`` salts by a hash
+    of all their columns, so a repeated task gives every row the same salt again; the
+    dimension's rows for hot keys are repeated once per salt, all other rows keep salt 0. The
     shuffle then sends each hot key to ``buckets`` tasks instead of one. The result
     equals the plain join.
     """
     if not hot_keys:
         return big.join(dim, key, how)
     hot = F.col(key).isin(list(hot_keys))
-    if big.isStreaming:
-        # Row ids are not available on streams; a random salt spreads rows as well.
-        spread = F.floor(F.rand(17) * F.lit(buckets)).cast("long")
-    else:
-        spread = F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
-    salted_big = big.withColumn(_SALT, F.when(hot, spread).otherwise(F.lit(0).cast("long")))
+    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(buckets))
+    salted_big = big.withColumn(_SALT, F.when(hot | F.col(key).isNull(), spread).otherwise(F.lit(0).cast("long")))
     salts = F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_dim = dim.withColumn(_SALT, F.explode(salts.cast("array<bigint>")))
     return salted_big.join(salted_dim, [key, _SALT], how).drop(_SALT)

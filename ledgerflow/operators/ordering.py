@@ -28,12 +28,14 @@ _TIE = "__tie"
 def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_index") -> DataFrame:
     """Add a 1-based position of every row in ``order`` (ties in arbitrary order).
 
-    Ties are broken by a row id, so range partitioning can split even one key (or
-    one group of identical rows) holding a large share of the data.
+    Ties are broken by a hash of the row, which a repeated task finds again, and then by
+    a row id, so range partitioning can split even one key (or one group of identical
+    rows) holding a large share of the data.
     """
-    full = [*order, F.col(_TIE)]
+    full = [*order, F.col(f"{_TIE}.hash"), F.col(f"{_TIE}.id")]
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     ranged = (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
+        df.withColumn(_TIE, F.struct(content.alias("hash"), F.monotonically_increasing_id().alias("id")))
         .repartitionByRange(*full)
         .sortWithinPartitions(*full)
         .drop(_TIE)

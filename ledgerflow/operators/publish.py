@@ -11,6 +11,9 @@ one CSV part per chunk of at most ``chunk_size`` rows, numbered in raw key order
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +34,15 @@ CSV_OPTIONS = {
     "nullValue": "",
 }
 
+DELIVERIES = "batch string, attempt string, saved_at timestamp"
 TEXT_RECORD = T.StructType([T.StructField(c, T.StringType()) for c in RECORD_COLUMNS])
 
 
 def plain_number(x: Column) -> Column:
     """A double as plain decimal text without exponent or trailing zeros."""
     fixed = x.cast("decimal(38,10)").cast("string")
-    return F.regexp_replace(F.regexp_replace(fixed, r"0+$", ""), r"\.$", "")
+    # Without ANSI mode Spark writes a zero of this scale as 0E-10.
+    return F.when(x == 0, "0").otherwise(F.regexp_replace(F.regexp_replace(fixed, r"0+$", ""), r"\.$", ""))
 
 
 def render_text(rows: DataFrame) -> DataFrame:
@@ -56,16 +61,6 @@ def render_text(rows: DataFrame) -> DataFrame:
     return rows.select(*rendered, *extra)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path).schema
-        return True
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return False
-        raise
-
-
 def number_chunks(rows: DataFrame, chunk_size: int) -> DataFrame:
     """Add ``position`` (raw key order, nulls first) and ``chunk_no`` to rows."""
     order = [F.col(c).asc_nulls_first() for c in KEY_COLUMNS]
@@ -88,8 +83,10 @@ def write_chunks(
 
     The rows were numbered once into a checkpoint, so the count, the key and the
     files all describe the same rows. The header is written first, only if the
-    export holds no header yet; the batch is then written with one part per chunk.
-    An empty batch writes nothing at all.
+    export holds no header yet; the batch is then written with one part per chunk,
+    as an attempt that counts once it is listed below ``deliveries``. So a run that
+    stopped anywhere can be repeated: the latest listed attempt of a batch is its
+    content. An empty batch writes nothing at all.
     """
     stats = numbered.agg(
         F.count(F.lit(1)).alias("rows"), F.max(committed_key(*KEY_COLUMNS)).alias("k")
@@ -99,19 +96,21 @@ def write_chunks(
         return 0, None
     k = stats["k"]
     key = (int(k["date"]), int(k["time"]), int(k["nfno"]))
-    header_path = f"{export}/header"
-    if not _exists(spark, header_path):
+    if not read_export_header(spark, export):
         spark.createDataFrame([tuple(RECORD_COLUMNS)], TEXT_RECORD).coalesce(1).write.options(
             **CSV_OPTIONS
-        ).csv(header_path)
+        ).mode("append").csv(f"{export}/header")
+    attempt = f"a{uuid.uuid4().hex[:16]}"
     (
         numbered.repartition("chunk_no")
         .sortWithinPartitions("chunk_no", "position")
         .select(*RECORD_COLUMNS, "chunk_no")
         .write.options(**CSV_OPTIONS)
         .partitionBy("chunk_no")
-        .csv(f"{export}/batch={batch}")
+        .csv(f"{export}/batch={batch}/attempt={attempt}")
     )
+    delivery = [(batch, attempt, dt.datetime.now(dt.timezone.utc))]
+    spark.createDataFrame(delivery, DELIVERIES).write.mode("append").parquet(f"{export}/deliveries")
     return count, key
 
 
@@ -119,7 +118,8 @@ def read_export_rows(spark: SparkSession, export: str) -> DataFrame:
     """Data rows of every batch of an export, as text, with ``batch`` and ``chunk_no``."""
     schema = T.StructType(
         list(TEXT_RECORD.fields)
-        + [T.StructField("batch", T.StringType()), T.StructField("chunk_no", T.IntegerType())]
+        + [T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())]
+        + [T.StructField("chunk_no", T.IntegerType())]
     )
     try:
         df = (
@@ -128,10 +128,13 @@ def read_export_rows(spark: SparkSession, export: str) -> DataFrame:
             .option("basePath", export)
             .csv(f"{export}/batch=*")
         )
+        listed = spark.read.schema(DELIVERIES).parquet(f"{export}/deliveries")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], schema).drop("attempt")
         raise
+    latest = listed.groupBy("batch").agg(F.max_by("attempt", "saved_at").alias("attempt"))
+    df = df.join(latest, ["batch", "attempt"], "left_semi")
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in RECORD_COLUMNS], "batch", "chunk_no")
 
 

@@ -194,13 +194,14 @@ def published(rows: DataFrame, with_store: bool = False, with_key: bool = False)
 def in_key_order(rows: DataFrame) -> DataFrame:
     """Deliver rows ascending by the raw key, nulls first.
 
-    Order within one key is free, so a row id breaks ties: the range partitioning of
+    Order within one key is free, so a hash of the row and then a row id break ties: the range partitioning of
     the sort can then split a key, or a group of copies, that holds a large share of
     the rows instead of sorting it in one task.
     """
     order = [F.col(c).asc_nulls_first() for c in KEY_COLUMNS]
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
     return (
-        rows.withColumn("__tie", F.monotonically_increasing_id())
-        .orderBy(*order, F.col("__tie"))
+        rows.withColumn("__tie", F.struct(content.alias("hash"), F.monotonically_increasing_id().alias("id")))
+        .orderBy(*order, F.col("__tie.hash"), F.col("__tie.id"))
         .drop("__tie")
     )

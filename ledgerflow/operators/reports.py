@@ -124,14 +124,18 @@ def top_customers_by_sales_value(sales: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_store_month(pxa: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buying customers per store and month (HyperLogLog++)."""
+def approx_distinct_customers_by_store_month(pxa: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct buying customers per store and month.
+
+    The HLL sketches of 2**precision registers hold small groups nearly exactly and merge
+    across partitions.
+    """
     day = date_from_key("date")
     return (
         pxa.where(F.col("custno").isNotNull() & day.isNotNull())
         .withColumn("month", month_text(day))
         .groupBy("storeno", "month")
-        .agg(F.approx_count_distinct("custno", rsd).alias("customers_approx"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("custno", precision)).alias("customers_approx"))
     )
 
 

@@ -9,6 +9,7 @@ partitioning instead of shuffling again for the longer key.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -19,6 +20,9 @@ JOB_CONF: dict[str, str] = {
     # allow-listed lines) prune the scan of a large joined table before its shuffle;
     # allow building them from sides up to 1 GiB (the filter itself stays bounded).
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    # If a repeated task deals equal copies differently, repeat its readers too.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -60,11 +64,18 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def require_one_machine(master: str) -> None:
+    """Raise an error unless ``master`` runs all tasks in the submitting process."""
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their state, destinations and lineage cuts below it. Only when the
-    session names none (a local test run) a fresh local folder is made and set.
+    session names none and runs on one machine is a fresh local folder made and set;
+    on a cluster that is an error, as its machines would not see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -75,6 +86,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = root or sc.getConf().get("spark.checkpoint.dir", None)
         if not root:
             if sc.getCheckpointDir() is None:
+                require_one_machine(sc.master)
                 sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
             root = sc.getCheckpointDir()
         elif sc.getCheckpointDir() is None:

@@ -65,7 +65,7 @@ ROWS = {
 }
 
 
-def _prices():
+def edge_prices():
     rows = []
     for xano, store, prdno, _ in ROWS["pxaprd"]:
         rows.append((xano, store, prdno, 25050 if prdno.strip() == "102" else 19990))
@@ -76,7 +76,7 @@ def _prices():
 def write_edge_tables(spark, folder: str, overrides: dict | None = None) -> str:
     """Write every source table of the edge fixture as Parquet under ``folder``."""
     tables = dict(ROWS)
-    tables["xaprd2"] = _prices()
+    tables["xaprd2"] = edge_prices()
     tables.update(overrides or {})
     for name, schema in SOURCE_TABLES.items():
         spark.createDataFrame(tables[name], schema).coalesce(1).write.parquet(

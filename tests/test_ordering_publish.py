@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import publish
 from ledgerflow.operators.ordering import replicate_rows, with_dense_key_rank, with_row_index
 from ledgerflow.operators.publish import (
     read_export_header,
@@ -103,7 +105,8 @@ def test_export_round_trip_chunks_and_single_header(spark, tmp_path):
     assert got == want
     sizes = sorted(r["count"] for r in back.groupBy("chunk_no").count().collect())
     assert sizes == [50, 100, 100]
-    chunk_dirs = sorted(d for d in os.listdir(f"{export}/batch=b1") if d.startswith("chunk_no="))
+    (attempt,) = (f"{export}/batch=b1/{d}" for d in os.listdir(f"{export}/batch=b1"))
+    chunk_dirs = sorted(d for d in os.listdir(attempt) if d.startswith("chunk_no="))
     assert chunk_dirs == ["chunk_no=1", "chunk_no=2", "chunk_no=3"]
     write_export(spark, _record_rows(spark, 3), export, "b2", chunk_size=100)
     assert read_export_header(spark, export) == [RECORD_COLUMNS]
@@ -126,3 +129,34 @@ def test_rendered_text_is_plain(spark):
     assert out[0]["total_value"] == "0.0001"
     assert out[0]["col_date"] == "" and out[0]["number"] == ""
     assert set(KEY_COLUMNS) <= set(out[0].asDict())
+
+
+def test_stopped_export_is_repaired_by_a_rerun(spark, tmp_path, monkeypatch):
+    export = str(tmp_path / "export")
+    real = spark.createDataFrame
+
+    def stopped(data, schema=None, **kwargs):
+        if schema == publish.DELIVERIES:
+            raise RuntimeError("stopped before the attempt is listed")
+        return real(data, schema, **kwargs)
+
+    rows = _record_rows(spark, 250)
+    monkeypatch.setattr(spark, "createDataFrame", stopped)
+    with pytest.raises(RuntimeError):
+        write_export(spark, rows, export, "b1", chunk_size=100)
+    monkeypatch.undo()
+    write_export(spark, rows, export, "b1", chunk_size=100)
+    write_export(spark, rows, export, "b1", chunk_size=100)
+    assert publish.read_export_rows(spark, export).count() == 250
+    assert publish.read_export_header(spark, export) == [publish.RECORD_COLUMNS]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_zero_is_plain_text_in_either_mode(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        found = spark.sql("select explode(array(0D, 10D, 2.5D)) x").select(publish.plain_number(F.col("x"))).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert [r[0] for r in found] == ["0", "10", "2.5"]

@@ -10,7 +10,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import LOADED, ROWS, write_edge_tables
+from fixtures import LOADED, ROWS, edge_prices, write_edge_tables
 from ledgerflow.operators.cursor import RETURNS_FEED, SALES_FEED
 from ledgerflow.plans.sync import SyncJob, catch_up_in_batches, month_windows
 from ledgerflow.sources.files import load_sources
@@ -77,6 +77,20 @@ def test_retry_after_crash_leaves_each_row_once(spark, landing, tmp_path):
     assert job.cursors.current() == clean.cursors.current()
 
 
+def test_retry_delivers_what_landed_since_the_stop(spark, tmp_path):
+    base = write_edge_tables(spark, str(tmp_path / "v1"))
+    job = SyncJob.at(load_sources(spark, base), str(tmp_path / "work"))
+    job.init_state(None)
+    before = job.deliver(SALES_FEED, (0, 0, 0)).rows  # the run stops here, before its commit
+    late = ROWS["pxa"] + [(16, 1, 1, 20260104, 100, 700, "1", LOADED)]
+    lines = ROWS["pxaprd"] + [(16, 1, "  101", 1000)]
+    prices = edge_prices() + [(16, 1, "  101", 500)]
+    newer = write_edge_tables(spark, str(tmp_path / "v2"), {"pxa": late, "pxaprd": lines, "xaprd2": prices})
+    retry = SyncJob.at(load_sources(spark, newer), str(tmp_path / "work"))
+    assert retry.run_incremental()[SALES_FEED].rows == before + 1
+    assert retry.delivered_rows().where(F.col("feed") == SALES_FEED).count() == before + 1
+
+
 def test_returns_failure_keeps_sales_committed(spark, landing, tmp_path, monkeypatch):
     job = _job(spark, landing, tmp_path)
     job.init_state(None)
