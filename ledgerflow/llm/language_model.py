@@ -149,7 +149,7 @@ def _scorer(words: Broadcast, frequent: Broadcast):
         for part in slices(batches, "text"):
             pairs, text, numbers, first = _pairs_of(part.column("text"), vocabulary)
             size = part.num_rows
-            sums = np.bincount(np.repeat(np.arange(size), np.diff(first)), vocabulary.backoff(numbers), size)
+            sums = np.bincount(np.repeat(np.arange(size), np.diff(first)), vocabulary.backoff(numbers), size).astype(float)
             sums += np.log(BACKOFF) * np.maximum(np.diff(first) - 1, 0)
             at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
             found = known[at] == pairs if len(known) else np.zeros(len(pairs), bool)
