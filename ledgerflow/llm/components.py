@@ -8,32 +8,38 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.tables import written
 
 
+def downward(links: DataFrame) -> DataFrame:
+    """Every link (two columns) once, as (u, v) from its larger to its smaller end."""
+    a, b = links.columns
+    u, v = F.greatest(a, b).alias("u"), F.least(a, b).alias("v")
+    return links.where(F.col(a) != F.col(b)).select(u, v).distinct()
+
+
+def contracted(edges: DataFrame) -> DataFrame:
+    """Downward ``edges`` with the same components but shorter paths.
+
+    All neighbours of a node are hung on the least one among them, first the larger
+    neighbours, then the smaller. A node with very many links is only met in a partial
+    minimum and in joins that adaptive execution can split.
+    """
+    both = edges.union(edges.select("v", "u"))
+    least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    larger = downward(both.where("v > u").join(least, "u").select("v", "m"))
+    least = larger.groupBy("u").agg(F.min("v").alias("m"))
+    smaller = larger.join(least, "u").select("v", "m")
+    return written(downward(smaller.union(least)), "links")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """(id, component) for every id in ``links`` (columns a and b); a component is named by its least id.
+    """(id, component) for every id in ``links``; a component is named by its least id.
 
-    Each pass hangs all neighbours of a node on the least one among them, first the
-    larger neighbours, then the smaller, so the paths of any component shrink to stars
-    in logarithmically many passes. A node with very many links is only met in a
-    partial minimum and in joins that adaptive execution can split.
+    Contraction shrinks the paths of any component to stars in logarithmically many passes.
     """
-    edges = _downward(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
-    edges, before = written(edges, "links"), None
+    edges, before = written(downward(links), "links"), None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if state == before or not state[0]:
             break
-        before = state
-        both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-        larger = _downward(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = written(_downward(smaller.union(least)), "links")
+        before, edges = state, contracted(edges)
     roots = edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(roots)
-
-
-def _downward(edges: DataFrame) -> DataFrame:
-    """Every link once, from its larger to its smaller end."""
-    u, v = F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
-    return edges.where("u != v").select(u, v).distinct()
