@@ -9,9 +9,15 @@ corrupt cursors and joins downstream. Nullability is not compared.
 from __future__ import annotations
 
 import weakref
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.sources.schemas import SOURCE_TABLES
@@ -40,10 +46,31 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
         )
 
 
-# Paths whose files were already checked against their declaration, per session.
+# Files already checked against a declaration, per session.
 _VERIFIED: "weakref.WeakKeyDictionary[SparkSession, set[tuple[str, str]]]" = weakref.WeakKeyDictionary()
 
 
+def _one_file_per_schema(spark: SparkSession, files: list[str]) -> Iterator[str]:
+    """For each different schema among ``files``, one file that has it; tasks read the footers."""
+    if len(files) < 2:
+        yield from files
+        return
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shapes = []
+            for uri in batch.column("file").to_pylist():
+                store, path = FileSystem.from_uri(uri)
+                fields = pq.read_schema(path, filesystem=store)
+                shapes.append(str(sorted((f.name, str(f.type)) for f in fields)))
+            yield pa.record_batch([batch.column("file"), pa.array(shapes, pa.string())], ["file", "shape"])
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string")
+    shapes = listed.mapInArrow(footers, "file string, shape string").groupBy("shape").agg(F.min("file").alias("file"))
+    for row in shapes.toLocalIterator():
+        yield row.file
+
+
 def read_table(
     spark: SparkSession,
     root: str,
@@ -54,19 +81,23 @@ def read_table(
 ) -> DataFrame:
     """Read one source table with its declared schema.
 
-    With ``validate`` the files' own schema (from the Parquet footer, no data scan)
-    must equal the declaration; a path is checked once per session unless
-    ``recheck`` asks for a fresh check. The data is
-    read with the declared schema, so no inference runs at read time and Catalyst
-    prunes columns and pushes filters into the scan.
+    With ``validate`` the schema of every part file (from its Parquet footer, no data
+    scan) must equal the declaration. A file is checked once per session, also when it
+    arrives later, unless ``recheck`` asks for a fresh check. The data is read with the
+    declared schema, so no inference runs at read time and Catalyst prunes columns and
+    pushes filters into the scan.
     """
     declared = schema if schema is not None else SOURCE_TABLES[name]
     path = table_path(root, name)
-    verified = _VERIFIED.setdefault(spark, set())
-    if validate and (recheck or (path, declared.simpleString()) not in verified):
-        check_schema(name, spark.read.parquet(path).schema, declared)
-        verified.add((path, declared.simpleString()))
-    return spark.read.schema(declared).parquet(path)
+    rows = spark.read.schema(declared).parquet(path)
+    if validate:
+        verified = _VERIFIED.setdefault(spark, set())
+        kind = declared.simpleString()
+        files = [f for f in rows.inputFiles() if recheck or (f, kind) not in verified]
+        for file in _one_file_per_schema(spark, files):
+            check_schema(name, spark.read.parquet(unquote(file)).schema, declared)
+        verified.update((f, kind) for f in files)
+    return rows
 
 
 @dataclass
@@ -81,7 +112,6 @@ class SourceTables:
     root: str
     validate: bool = True
     overrides: dict[str, DataFrame] = field(default_factory=dict)
-    _checked: set[str] = field(default_factory=set)
 
     def with_tables(self, **tables: DataFrame) -> "SourceTables":
         """The same sources with some tables replaced (a stream, a snapshot)."""
@@ -90,10 +120,7 @@ class SourceTables:
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        validate = self.validate and name not in self._checked
-        df = read_table(self.spark, self.root, name, validate=validate)
-        self._checked.add(name)
-        return df
+        return read_table(self.spark, self.root, name, validate=self.validate)
 
     @property
     def pxa(self) -> DataFrame:

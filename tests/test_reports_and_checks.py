@@ -156,3 +156,28 @@ def test_pooled_forecast_is_the_trailing_daily_mean(spark):
     end = start + dt.timedelta(days=27)
     got = {r["units_forecast"] for r in trailing_mean_forecast(sales, end, 7, 4).collect()}
     assert got == {7.0 * 14 / 28}
+
+
+@pytest.mark.parametrize("bad", ["cast(no as string) as no, name", "no"])
+@pytest.mark.parametrize("first", ["good", "bad"])
+def test_every_part_file_is_checked(spark, sf0001, tmp_path, bad, first):
+    good = read_table(spark, sf0001, "prdtype").coalesce(1)
+    parts = {"good": good, "bad": good.selectExpr(*bad.split(", "))}
+    folder = tmp_path / "a b" / "prdtype.parquet"
+    folder.mkdir(parents=True)
+    order = ["good", "bad"] if first == "good" else ["bad", "good"]
+    for n, part in enumerate(order):
+        parts[part].toPandas().to_parquet(folder / f"part-{n}.parquet", index=False)
+    with pytest.raises(SchemaMismatchError):
+        read_table(spark, str(tmp_path / "a b"), "prdtype")
+
+
+def test_a_part_that_arrives_later_is_checked(spark, sf0001, tmp_path):
+    good = read_table(spark, sf0001, "prdtype").coalesce(1)
+    path = str(tmp_path / "prdtype.parquet")
+    good.write.parquet(path)
+    good.write.mode("append").parquet(path)
+    assert read_table(spark, str(tmp_path), "prdtype").count() == 2 * good.count()
+    good.select("no").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatchError):
+        read_table(spark, str(tmp_path), "prdtype")
