@@ -24,16 +24,19 @@ def trailing_mean_forecast(
     horizon_days: int = 28,
     history_weeks: int = 13,
     by_weekday: bool = False,
+    products: DataFrame | None = None,
 ) -> DataFrame:
     """Forecast rows ``sku, forecast_date, weekday, units_forecast``.
 
+    Every ``sku`` of ``products`` is forecast, also one never sold (0 units); without
+    ``products``, every one that was sold.
     ``end`` is the last day of history; the history window is the ``7 *
     history_weeks`` days ending there, so every weekday occurs exactly
     ``history_weeks`` times in it. With ``by_weekday`` each weekday gets its own mean.
     """
     start = end - dt.timedelta(days=7 * history_weeks - 1)
     in_window = F.col("col_date").between(F.lit(start), F.lit(end))
-    skus = sales.select("sku").where(F.col("sku").isNotNull()).distinct()
+    skus = (sales if products is None else products).select("sku").where(F.col("sku").isNotNull()).distinct()
     first = end + dt.timedelta(days=1)
     last = end + dt.timedelta(days=horizon_days)
     horizon = skus.select(

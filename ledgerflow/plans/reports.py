@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.text import trim_sku
 from ledgerflow.operators import reports
 from ledgerflow.operators.cursor import RETURNS_FEED, SALES_FEED, read_cursor_values
 from ledgerflow.operators.feeds import feed_rows
 from ledgerflow.operators.forecast import forecast_backtest, history_end, trailing_mean_forecast
 from ledgerflow.operators.ordering import with_dense_key_rank
+from ledgerflow.operators.products import product_dimension
 from ledgerflow.operators.records import Selection, published, returns_rows
 from ledgerflow.plans.feeds import sources
 from ledgerflow.sources.schemas import KEY_COLUMNS, RECORD_COLUMNS
@@ -96,7 +98,8 @@ def sku_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
         return spark.createDataFrame(
             [], "sku string, forecast_date date, weekday int, units_forecast double"
         )
-    return trailing_mean_forecast(sales, end)
+    products = product_dimension(src.prd, src.prdtype, src.sku_allowlist)
+    return trailing_mean_forecast(sales, end, products=products.select(trim_sku(F.col("prdno")).alias("sku")))
 
 
 def sales_value_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from ledgerflow.operators import cursor
 from ledgerflow.operators.feeds import feed_rows
 from ledgerflow.operators.reports import headers_after
 from ledgerflow.plans.feeds import sources
+from ledgerflow.plans.sync import SyncJob
+from ledgerflow.session import new_work_folder
 
 
 def cursor_read(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -18,8 +20,14 @@ def cursor_read(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cursor_init(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cursors of the two feeds: the saved one, or (0, 0, 0) for a new feed."""
-    return cursor.init_cursors(sources(spark, source_dir).feed_cursor)
+    """Save cursor state for a new destination and read it back.
+
+    Both feeds keep their saved cursor; a feed without one starts at (0, 0, 0).
+    """
+    src = sources(spark, source_dir)
+    job = SyncJob.at(src, new_work_folder(spark, "cursor-init"))
+    job.init_state(src.feed_cursor)
+    return cursor.current_cursors(job.cursors.history().where(F.col("feed").isin(list(cursor.FEEDS))))
 
 
 def cursor_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:

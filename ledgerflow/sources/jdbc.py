@@ -55,7 +55,7 @@ def read_table_jdbc(
 
     The result is cast to the declared schema so that it equals the Parquet copy
     column for column. ``upper_key`` ``(column, value)`` keeps rows at or below a
-    settled key.
+    settled key, and those without one.
     """
     properties = dict(properties or {})
     declared = schema or SOURCE_TABLES[table]
@@ -75,7 +75,8 @@ def read_table_jdbc(
             properties=properties,
         )
     if upper_key is not None:
-        df = df.where(F.col(upper_key[0]) <= F.lit(upper_key[1]))
+        key = F.col(upper_key[0])
+        df = df.where(key.isNull() | (key <= F.lit(upper_key[1])))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 

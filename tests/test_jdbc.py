@@ -52,3 +52,13 @@ def test_counts_match_the_file_copy(spark, stub_jdbc):
     got = {r["table_name"]: (r["rows"], r["distinct_rows"]) for r in table_counts(tables).collect()}
     want = {r["table_name"]: (r["rows"], r["distinct_rows"]) for r in table_counts(files).collect()}
     assert got == want
+
+
+def test_settled_key_keeps_rows_without_a_key(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "no int, name string")
+    bounds = rows.agg(F.min("no").alias("lo"), F.max("no").alias("hi"))
+    monkeypatch.setattr(
+        DataFrameReader, "jdbc", lambda self, url, table, **options: bounds if table.startswith("(") else rows
+    )
+    kept = read_table_jdbc(spark, "jdbc:example://db", "prdtype", num_partitions=1, schema=rows.schema, upper_key=("no", 1))
+    assert {r["name"] for r in kept.collect()} == {"a", "c"}

@@ -181,3 +181,11 @@ def test_a_part_that_arrives_later_is_checked(spark, sf0001, tmp_path):
     good.select("no").write.mode("append").parquet(path)
     with pytest.raises(SchemaMismatchError):
         read_table(spark, str(tmp_path), "prdtype")
+
+
+def test_forecast_lists_products_never_sold(spark):
+    end = dt.date(2026, 1, 31)
+    sales = spark.createDataFrame([("101", end, 91.0)], "sku string, col_date date, quantity double")
+    products = spark.createDataFrame([("101",), ("102",), ("102",)], "sku string")
+    got = trailing_mean_forecast(sales, end, horizon_days=1, products=products).collect()
+    assert sorted((r["sku"], r["units_forecast"]) for r in got) == [("101", 1.0), ("102", 0.0)]

@@ -196,3 +196,13 @@ def test_missed_rows_complete_the_replay(spark):
     missed = Counter(map(tuple, late_rows_missed(spark, folder).collect()))
     assert replay + missed == stream
     assert not replay - stream
+
+
+def test_new_cursor_state_is_saved(spark, landing, tmp_path, monkeypatch):
+    from ledgerflow.plans import state
+
+    monkeypatch.setattr(state, "new_work_folder", lambda session, purpose: str(tmp_path / "state"))
+    got = {tuple(r) for r in state.cursor_init(spark, landing).collect()}
+    saved = spark.read.parquet(str(tmp_path / "state" / "cursors"))
+    assert {r["feed"] for r in saved.collect()} >= {SALES_FEED, RETURNS_FEED}
+    assert got == {tuple(r) for r in state.cursor.current_cursors(saved.where(F.col("feed").isin(SALES_FEED, RETURNS_FEED))).collect()}
