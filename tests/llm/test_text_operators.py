@@ -167,3 +167,15 @@ def test_page_rules_and_words(spark):
     assert found[6][2:] == ("org/fr/", "allow")
     assert found[7][3] == "block" and found[9][3] == "allow"
     assert url_filter.Segmenter({"green": 5, "garden": 5, "a": 9}).cut("greengarden") == ["green", "garden"]
+
+
+def test_sketches_pass_every_pair_at_the_similarity_limit():
+    rng = np.random.default_rng(3)
+    for shared in (4, 40, 400, 4000):
+        for _ in range(200):
+            runs = near_duplicates.mix(rng.integers(1, 1 << 62, shared + shared // 4, dtype=np.uint64))
+            own = shared // 8
+            a, b = runs[: shared + own], np.concatenate([runs[:shared], runs[shared + own :]])
+            assert near_duplicates.enough_equal_bins(*(near_duplicates.bin_minima(x)[None] for x in (a, b))).all()
+    other = near_duplicates.mix(rng.integers(1, 1 << 62, 5000, dtype=np.uint64))
+    assert not near_duplicates.enough_equal_bins(near_duplicates.bin_minima(a)[None], near_duplicates.bin_minima(other)[None]).any()
