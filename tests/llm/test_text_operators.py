@@ -169,13 +169,30 @@ def test_page_rules_and_words(spark):
     assert url_filter.Segmenter({"green": 5, "garden": 5, "a": 9}).cut("greengarden") == ["green", "garden"]
 
 
+def test_keys_are_the_least_runs_in_text_order():
+    rng = np.random.default_rng(5)
+    sizes = [0, 1, 2, 3, 17, 18, 400, 0, 5000]
+    runs = near_duplicates.mix(rng.integers(1, 1 << 62, sum(sizes), dtype=np.uint64))
+    first = np.cumsum([0, *sizes])
+    keys = near_duplicates.order_keys(runs, first).view(np.uint64)
+    for text, (a, b) in enumerate(zip(first, first[1:])):
+        for sample, (salt, factor) in enumerate(zip(near_duplicates._SALTS, near_duplicates._FACTORS)):
+            key = salt
+            for place in sorted(np.argsort((runs[a:b] ^ salt) * factor)[: near_duplicates.PICKS]):
+                key = near_duplicates.mix(np.array([key]) + runs[a + place])[0]
+            assert keys[text, sample] == key
+
+
 def test_sketches_pass_every_pair_at_the_similarity_limit():
+    def minima(runs):
+        return near_duplicates.bin_minima(runs, np.array([0, len(runs)]))
+
     rng = np.random.default_rng(3)
     for shared in (4, 40, 400, 4000):
         for _ in range(200):
             runs = near_duplicates.mix(rng.integers(1, 1 << 62, shared + shared // 4, dtype=np.uint64))
             own = shared // 8
             a, b = runs[: shared + own], np.concatenate([runs[:shared], runs[shared + own :]])
-            assert near_duplicates.enough_equal_bins(*(near_duplicates.bin_minima(x)[None] for x in (a, b))).all()
+            assert near_duplicates.enough_equal_bins(minima(a), minima(b)).all()
     other = near_duplicates.mix(rng.integers(1, 1 << 62, 5000, dtype=np.uint64))
-    assert not near_duplicates.enough_equal_bins(near_duplicates.bin_minima(a)[None], near_duplicates.bin_minima(other)[None]).any()
+    assert not near_duplicates.enough_equal_bins(minima(a), minima(other)).any()
