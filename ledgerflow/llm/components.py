@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ def downward(links: DataFrame) -> DataFrame:
     return links.where(F.col(a) != F.col(b)).select(u, v).distinct()
 
 
-def contracted(edges: DataFrame) -> DataFrame:
+def contracted(edges: DataFrame, write: Callable[[DataFrame, str], DataFrame] = written) -> DataFrame:
     """Downward ``edges`` with the same components but shorter paths.
 
     All neighbours of a node are hung on the least one among them, first the larger
@@ -27,19 +29,19 @@ def contracted(edges: DataFrame) -> DataFrame:
     larger = downward(both.where("v > u").join(least, "u").select("v", "m"))
     least = larger.groupBy("u").agg(F.min("v").alias("m"))
     smaller = larger.join(least, "u").select("v", "m")
-    return written(downward(smaller.union(least)), "links")
+    return write(downward(smaller.union(least)), "links")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, write: Callable[[DataFrame, str], DataFrame] = written) -> DataFrame:
     """(id, component) for every id in ``links``; a component is named by its least id.
 
     Contraction shrinks the paths of any component to stars in logarithmically many passes.
     """
-    edges, before = written(downward(links), "links"), None
+    edges, before = write(downward(links), "links"), None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if state == before or not state[0]:
             break
-        before, edges = state, contracted(edges)
+        before, edges = state, contracted(edges, write)
     roots = edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(roots)

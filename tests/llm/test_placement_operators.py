@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import mixing, sharding, vector_search
+from ledgerflow.llm.tables import passing_tables, written
 
 
 def test_neighbours_equal_all_products(spark, monkeypatch):
@@ -60,3 +63,13 @@ def test_sample_is_whole_rows_and_repeatable(spark):
     assert ids == sorted(r.doc_id for r in mixing.mixed_sample(docs.repartition(3)).collect())
     assert 800 < len(ids) < 1200 and all(i % 50 for i in ids) and "weight" in sample.columns
     assert mixing.mixed_sample(docs.limit(0)).count() == 0
+
+
+def test_passing_tables_are_removed(spark):
+    with passing_tables(spark) as write:
+        table = write(spark.range(10), "numbers")
+        folder = os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
+        total = written(table.groupBy().sum("id"), "total")
+        assert os.path.isdir(folder)
+    assert not os.path.exists(folder)
+    assert total.first()[0] == 45
