@@ -70,11 +70,10 @@ def salted_join(
     return salted_big.join(salted_dim, [key, _SALT], how).drop(_SALT)
 
 
-def customer_join(
-    big: DataFrame, customers: DataFrame, bound: DataFrame, key: str = "custno", how: str = "inner"
-) -> DataFrame:
-    """Join customers: broadcast while small, else a shuffle join salted on the
-    internal accounts, which may hold a large share of all rows."""
-    if fits_broadcast(customers, bound):
-        return big.join(F.broadcast(customers), key, how)
+def customer_join(big: DataFrame, customers: DataFrame, key: str = "custno", how: str = "inner") -> DataFrame:
+    """Join customers, salted on the internal accounts, which may hold a large share of all rows.
+
+    The plan is the same at every size: Spark broadcasts the customers where its own
+    size statistics allow it, and shuffles both sides otherwise.
+    """
     return salted_join(big, customers, key, HOT_CUSTOMERS, how)

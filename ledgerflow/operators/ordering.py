@@ -25,6 +25,18 @@ _OFFSET = "__offset"
 _TIE = "__tie"
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` as a reliable checkpoint, for rows that a plan uses several times.
+
+    It is persisted first, so that its rows are not computed again for the checkpoint files.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpointed = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return checkpointed
+
+
 def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_index") -> DataFrame:
     """Add a 1-based position of every row in ``order`` (ties in arbitrary order).
 
@@ -43,13 +55,7 @@ def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_inde
     numbered = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.col(_PID).cast("long") * F.lit(1 << 33)
     )
-    # Persist first so the reliable checkpoint writes the rows computed once,
-    # instead of computing them again for the checkpoint files.
-    checkpoint_root(df.sparkSession)
-    numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
-    checkpointed = numbered.checkpoint(eager=True)
-    numbered.unpersist()
-    numbered = checkpointed
+    numbered = computed_once(numbered)
     sizes = numbered.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))

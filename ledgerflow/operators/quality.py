@@ -61,7 +61,7 @@ def _product_flags(src: SourceTables) -> DataFrame:
 def _with_customer_flag(rows: DataFrame, src: SourceTables) -> DataFrame:
     """Left-join ``customer_ok`` (1 when ``custno`` names a customer)."""
     flags = src.custp.select(F.col("no").alias("custno"), F.lit(1).alias("customer_ok"))
-    return customer_join(rows, flags, src.custp, how="left")
+    return customer_join(rows, flags, how="left")
 
 
 def sale_lines_unmatched(src: SourceTables) -> DataFrame:

@@ -7,8 +7,8 @@ semantics: repeated rows and multiple matches multiply, unmatched or null keys d
 Restrictions (store, allow-list, cursor, date window) are applied to the raw columns
 before the joins, so they reach the Parquet scans as pushed filters and shrink every
 shuffle. The allow-listed product dimension is bounded by the catalog and joined by
-broadcast after a size check; the customer table grows with the data, so it is
-broadcast only while small and otherwise joined by shuffle.
+broadcast after a size check; the customer table grows with the data, so Spark's size
+statistics decide whether it is broadcast, and hot customers are salted.
 """
 
 from __future__ import annotations
@@ -127,7 +127,7 @@ def sales_rows(src: SourceTables, sel: Selection = Selection()) -> DataFrame:
     else:
         # Without the product filter every line survives; attach customers to the
         # (fewer) headers so that no line-level result is shuffled by customer.
-        headers = customer_join(headers, customers, src.custp)
+        headers = customer_join(headers, customers)
 
     joined = (
         lines.join(headers, "xano", "inner")
@@ -137,7 +137,7 @@ def sales_rows(src: SourceTables, sel: Selection = Selection()) -> DataFrame:
     )
     if sel.allowlist:
         # Allow-listed lines are few: join customers last, to the small result.
-        joined = customer_join(joined, customers, src.custp)
+        joined = customer_join(joined, customers)
     return _record(
         joined,
         scale_unit_price("precoUnitario"),
@@ -174,7 +174,7 @@ def returns_rows(
     )
     if sel.after is not None:
         joined = joined.where(after_key(["date", "time", "nfNfno"], sel.after))
-    joined = customer_join(joined, customer_dimension(src.custp), src.custp)
+    joined = customer_join(joined, customer_dimension(src.custp))
 
     if sign == INCREMENTAL_SIGN:
         amount = return_amount_signed("qtty", "price", "discount")

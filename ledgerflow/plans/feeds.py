@@ -12,11 +12,14 @@ from ledgerflow.operators.products import allowed_products
 from ledgerflow.operators.records import published, returns_rows, sales_rows
 from ledgerflow.session import apply_job_conf
 from ledgerflow.sources.files import SourceTables, load_sources
+from ledgerflow.sources.jdbc import DatabaseTables
 
 
 def sources(spark: SparkSession, source_dir: str) -> SourceTables:
-    """Apply the job settings and open the landing folder."""
+    """Apply the job settings and open the landing folder, or the database of a JDBC URL."""
     apply_job_conf(spark)
+    if source_dir.startswith("jdbc:"):
+        return DatabaseTables(spark, source_dir)
     return load_sources(spark, source_dir)
 
 

@@ -18,16 +18,22 @@ def write_quarantine(spark: SparkSession, rows: DataFrame, name: str, folder: st
     return spark.read.parquet(target)
 
 
-def sale_lines_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantine of sale lines the enriched sales record drops, with the reason."""
+def sale_lines_unmatched(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Quarantine of sale lines the enriched sales record drops, with the reason.
+
+    It is written to ``folder``, such as the feed's own, or else to a new work folder.
+    """
     rows = quality.sale_lines_unmatched(sources(spark, source_dir))
-    return write_quarantine(spark, rows, "sale_lines_unmatched")
+    return write_quarantine(spark, rows, "sale_lines_unmatched", folder)
+
 
+def return_rows_unmatched(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Quarantine of returns the enriched return record drops, with the reason.
 
-def return_rows_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantine of returns the enriched return record drops, with the reason."""
+    It is written to ``folder``, such as the feed's own, or else to a new work folder.
+    """
     rows = quality.return_rows_unmatched(sources(spark, source_dir))
-    return write_quarantine(spark, rows, "return_rows_unmatched")
+    return write_quarantine(spark, rows, "return_rows_unmatched", folder)
 
 
 def price_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

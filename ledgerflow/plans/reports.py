@@ -10,7 +10,7 @@ from ledgerflow.operators import reports
 from ledgerflow.operators.cursor import RETURNS_FEED, SALES_FEED, read_cursor_values
 from ledgerflow.operators.feeds import feed_rows
 from ledgerflow.operators.forecast import forecast_backtest, history_end, trailing_mean_forecast
-from ledgerflow.operators.ordering import with_dense_key_rank
+from ledgerflow.operators.ordering import computed_once, with_dense_key_rank
 from ledgerflow.operators.products import product_dimension
 from ledgerflow.operators.records import Selection, published, returns_rows
 from ledgerflow.plans.feeds import sources
@@ -65,7 +65,7 @@ def union_feeds_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
 
     One distributed dense rank over ``(feed_rank, key)`` serves both feeds; each
     feed's ranks are then shifted to start at 1 using its smallest rank (a two-row
-    aggregate).
+    aggregate). The feeds are extracted once, before they are ranked.
     """
     src = sources(spark, source_dir)
     cursors = read_cursor_values(src.feed_cursor)
@@ -75,7 +75,8 @@ def union_feeds_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         for rank, feed in ((1, SALES_FEED), (2, RETURNS_FEED))
     ]
-    ranked = with_dense_key_rank(parts[0].unionByName(parts[1]), ["feed_rank", *KEY_COLUMNS], "global_rank")
+    rows = computed_once(parts[0].unionByName(parts[1]))
+    ranked = with_dense_key_rank(rows, ["feed_rank", *KEY_COLUMNS], "global_rank")
     first = ranked.groupBy("feed_rank").agg(F.min("global_rank").alias("first_rank"))
     return (
         ranked.join(F.broadcast(first), "feed_rank")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import weakref
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -115,7 +115,7 @@ class SourceTables:
 
     def with_tables(self, **tables: DataFrame) -> "SourceTables":
         """The same sources with some tables replaced (a stream, a snapshot)."""
-        return SourceTables(self.spark, self.root, self.validate, {**self.overrides, **tables})
+        return replace(self, overrides={**self.overrides, **tables})
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:

@@ -13,10 +13,13 @@ no transaction is read half.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.sources.files import SourceTables
 from ledgerflow.sources.schemas import SOURCE_TABLES
 
 # Numeric split column of each source table.
@@ -80,6 +83,29 @@ def read_table_jdbc(
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
+#: Connection properties taken from the session, as ``spark.ledgerflow.jdbc.<name>``.
+CONNECTION_PROPERTIES = ("user", "password", "driver", "fetchsize")
+
+
+@dataclass
+class DatabaseTables(SourceTables):
+    """The source tables of a database; ``root`` is its JDBC URL.
+
+    ``until`` is the last business date to read: movements and headers of later dates
+    may still be changing. Rows without a date are always read.
+    """
+
+    until: int | None = None
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self.overrides:
+            settings = {p: self.spark.conf.get(f"spark.ledgerflow.jdbc.{p}", None) for p in CONNECTION_PROPERTIES}
+            properties = {p: value for p, value in settings.items() if value is not None}
+            settled = ("date", self.until) if self.until is not None and name in ("pxa", "xalog2") else None
+            self.overrides[name] = read_table_jdbc(self.spark, self.root, name, properties, upper_key=settled)
+        return self.overrides[name]
+
+
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows and distinct whole rows, to compare a copy with its source."""
     from ledgerflow.operators.quality import redelivered_rows

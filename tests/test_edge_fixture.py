@@ -101,7 +101,7 @@ def test_shuffled_and_salted_customer_join_equal_broadcast(spark, folder_name, m
     folder = os.path.join(data_root(), folder_name)
     want = {name: sorted(map(tuple, getattr(feeds, name)(spark, folder).collect()), key=str)
             for name in ("sales_record_all", "returns_record_all", "sales_extract_full")}
-    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)  # products are shuffled as well
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         for name, rows in want.items():
