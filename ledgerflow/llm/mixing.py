@@ -49,7 +49,8 @@ def raked_cells(cells: DataFrame, targets: dict[str, float | dict[str, float]] =
     natural = F.col("tokens").cast("double")
     cells = written(cells.where("tokens > 0").withColumn("weight", natural), "cells")
     total = cells.agg(F.sum(natural)).first()[0]
-    wanted = {}
+    columns, wanted = cells.columns, {name: f"__wanted_{name}" for name in targets}
+    aimed = cells
     for name, target in targets.items():
         share = F.sum(natural) / F.lit(total)
         if isinstance(target, dict):
@@ -59,21 +60,22 @@ def raked_cells(cells: DataFrame, targets: dict[str, float | dict[str, float]] =
             weight = F.pow(share, F.lit(target))
         weights = written(cells.groupBy(name).agg(weight.alias("wanted")), "targets")
         scale = total / weights.agg(F.sum("wanted")).first()[0] if total else 0.0
-        wanted[name] = weights.withColumn("wanted", F.col("wanted") * scale)
+        aimed = aimed.join(weights.select(name, (F.col("wanted") * scale).alias(wanted[name])), name)
+    cells = written(aimed, "cells")
     for _ in range(SWEEPS if total else 0):
         fitted = cells.withColumn("before", F.col("weight"))
         for name, target in wanted.items():
-            now = fitted.groupBy(name).agg(F.sum("weight").alias("now"))
-            factor = now.join(target.hint("merge"), name).select(name, F.try_divide("wanted", "now").alias("factor"))
-            scaled = F.least(F.col("weight") * F.coalesce("factor", F.lit(0.0)), natural / keep)
-            # A merge join: the many small broadcasts of all sweeps would fill the driver.
-            fitted = fitted.join(factor.hint("merge"), name).withColumn("weight", scaled).drop("factor")
-        fitted = written(fitted, "cells")
+            scale = F.coalesce(F.try_divide(F.any_value(target), F.sum("weight")), F.lit(0.0))
+            # Not a broadcast join: the many small broadcasts of all sweeps would fill the driver.
+            factor = fitted.groupBy(name).agg(scale.alias("factor")).hint("shuffle_hash")
+            scaled = F.least(F.col("weight") * F.col("factor"), natural / keep)
+            # Written each time, as the next dimension reads the cells twice.
+            fitted = written(fitted.join(factor, name).withColumn("weight", scaled).drop("factor"), "cells")
         moved = fitted.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0]
         cells = fitted.drop("before")
         if moved <= TOLERANCE * total:
             break
-    return cells
+    return cells.select(columns)
 
 
 def mixed_sample(
