@@ -4,7 +4,7 @@ Vectors are dealt into blocks; every block of queries meets every block of candi
 a tile of bounded size. A tile first multiplies vectors rounded to int8. Rounding errors
 bound how far such a product can be off, so only candidates whose best case reaches the
 worst case of the current top ones are computed again in double precision. Each tile
-keeps a heap of the best for each query; these short lists are then ranked together.
+keeps a heap of the best ids for each query; these short lists are then ranked together.
 The result is exact.
 """
 
@@ -52,9 +52,14 @@ def _without_extra_copies(ids: np.ndarray, vectors: np.ndarray, copies: int) ->
 def tile_neighbours(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> list[tuple[int, int, float]]:
-    """(query id, id, inner product) of the k best candidates of each query; ties go to smaller ids."""
+    """(query id, id, inner product) of the k best ids for each query; ties go to smaller ids.
+
+    An id may have several vectors, of which the best counts, but no (id, vector) comes twice.
+    """
     kept = _without_extra_copies(ids, vectors, k + 1)
+    kept = kept[np.argsort(ids[kept], kind="stable")]
     ids, vectors = ids[kept], vectors[kept]
+    begins = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
     small, scale, length, error = _rounded(vectors)
     # Products of int8 values add up exactly in these types.
     exact = np.float32 if vectors.shape[1] * 127 * 127 < 1 << 24 else np.float64
@@ -68,14 +73,20 @@ def tile_neighbours(
         slack += 1e-12 * (own_length + own_error)[:, None] * (length + error)
         own = query_ids[start : start + len(part), None] == ids
         near[own] = -np.inf
-        if len(ids) > k:
-            floor = -np.partition(slack - near, k - 1, axis=1)[:, k - 1 : k]
+        if len(begins) > k:
+            least = slack - near
+            if len(begins) < len(ids):
+                least = np.minimum.reduceat(least, begins, axis=1)
+            floor = -np.partition(least, k - 1, axis=1)[:, k - 1 : k]
         else:
             floor = np.full((len(part), 1), -np.inf)
         rows, places = np.nonzero((near + slack >= floor) & ~own)
         for at, query in enumerate(part):
             mine = places[np.searchsorted(rows, at) : np.searchsorted(rows, at, "right")]
             scores = (vectors[mine] * query).sum(1)
+            if len(begins) < len(ids) and len(mine):
+                firsts = np.flatnonzero(np.diff(ids[mine], prepend=ids[mine[0]] - 1))
+                scores, mine = np.maximum.reduceat(scores, firsts), mine[firsts]
             top = heapq.nsmallest(k, zip((-scores).tolist(), ids[mine].tolist()))
             best += [(query_ids[start + at], other, -score) for score, other in top]
     return best
@@ -101,7 +112,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = NEIGH
     def prepared(rows: DataFrame) -> tuple[DataFrame, int]:
         vector = F.col("embedding").cast("array<double>")
         rows = rows.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
-        rows = rows.where(usable(F.col("vector")) & F.col("id").isNotNull())
+        rows = rows.where(usable(F.col("vector")) & F.col("id").isNotNull()).distinct()
         return rows.withColumn("width", F.size("vector")), max(1, -(-rows.count() // TILE_ROWS))
 
     (left, left_blocks), (right, right_blocks) = prepared(queries), prepared(candidates)

@@ -29,6 +29,24 @@ def test_neighbours_equal_all_products(spark, monkeypatch):
         assert [got[query, k + 1] for k in range(10)] == [(i, scores[i]) for i in order]
 
 
+def test_repeated_rows_take_no_neighbour_places(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.round(rng.normal(size=(60, 8)), 2)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors) for _ in range(2)]
+    rows += [(5, vectors[5].tolist())] * 30  # one id more often than neighbours asked for
+    rows += [(7, (vectors[7] * (1 + n / 100)).tolist()) for n in range(30)]  # and one with many vectors
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest_neighbours(table.where("vec_id % 20 = 0"), table, 10).collect()
+    got = {(r.query_id, r.rank): r.vec_id for r in found}
+    assert len(got) == len(found) == 30
+    for query in (0, 20, 40):
+        best: dict[int, float] = {}
+        for i, v in rows:
+            best[i] = max(best.get(i, -np.inf), float((np.array(v) * vectors[query]).sum()))
+        order = sorted(best.keys() - {query}, key=lambda i: (-best[i], i))[:10]
+        assert [got[query, k + 1] for k in range(10)] == order
+
+
 @pytest.mark.parametrize("rows", [1, 2, 3, 10, 97, 1000])
 def test_permutation_hits_every_number_once(spark, rows):
     found = spark.range(rows).select(sharding.permuted(F.col("id"), rows).alias("at")).collect()
