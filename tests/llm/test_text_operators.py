@@ -53,6 +53,25 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(root))
 
 
+@pytest.mark.parametrize(("part", "worth"), [(1000, 0.7), (100, 0.7), (100, 0.0)])
+def test_few_near_duplicates_on_a_common_template(spark, monkeypatch, part, worth):
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", part)
+    monkeypatch.setattr(near_duplicates, "WORTH", worth)
+    rng = random.Random(5)
+    template = prose(rng, 300).split()
+
+    def changed(words: list[str]) -> list[str]:
+        words = list(words)
+        for slot in rng.sample(range(49), 6):
+            words[6 * slot + 5] = f"new{rng.random()}".replace(".", "")
+        return words
+
+    texts = [changed(template) for _ in range(1000)]  # similar to each other, but below the limit
+    texts += [changed(words) for words in texts[:150]]
+    found = near_duplicates.near_duplicate_classes(documents(spark, [" ".join(words) for words in texts])).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i if i < 1000 else i - 1000 for i in range(1150)}
+
+
 def test_near_duplicates_of_repeated_ids_and_no_rows(spark):
     docs = documents(spark, ["same text", "same text"]).union(documents(spark, ["same text", None], 1))
     docs = docs.union(spark.createDataFrame([(None, "same text", "x")], docs.schema))
