@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import slices, words_of
+from ledgerflow.llm.key_counts import collected_counts, frequency_bound, key_counts
 from ledgerflow.llm.tables import corpus_table, written
 
 BACKOFF = 0.4
@@ -30,8 +31,6 @@ SEEN = 2
 VOCABULARY = 1 << 18
 #: Pairs whose scores every task holds.
 FREQUENT_PAIRS = 1 << 20
-#: Distinct words or pairs that a counting task gathers before it passes them on.
-_GATHERED = 2_000_000
 
 
 @dataclass
@@ -56,47 +55,9 @@ class Vocabulary:
         return np.log(counts / np.maximum(self.counts[first], 1)) - self.backoff(second) - np.log(BACKOFF)
 
 
-def _counted(texts: DataFrame, keys_of) -> DataFrame:
-    """(key, n): how often each key that ``keys_of`` finds in the texts occurs."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for part in slices(batches, "text"):
-            held.append(np.unique(keys_of(part.column("text")), return_counts=True))
-            if sum(len(k) for k, _ in held) > _GATHERED:
-                held = [_merged(held)]
-                if len(held[0][0]) > _GATHERED // 2:
-                    yield _count_batch(*held.pop())
-        if held:
-            yield _count_batch(*_merged(held))
-
-    return texts.select("text").mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([n for _, n in held]), len(keys)).astype(np.int64)
-
-
-def _count_batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], ["key", "n"])
-
-
-def _most_frequent(counts: DataFrame, most: int) -> int:
-    """The least count such that at most ``most`` keys reach it."""
-    sizes = counts.groupBy("n").agg(F.count("*").alias("keys")).orderBy(F.desc("n")).limit(most).toPandas()
-    fits = sizes["n"][sizes["keys"].cumsum() <= most]
-    return int(fits.min()) if len(fits) else 1 << 62
-
-
-def _collected(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.where(F.col("n") >= least).orderBy("key").toArrow()
-    return table.column("key").to_numpy(), table.column("n").to_numpy()
-
-
 def build_vocabulary(texts: DataFrame) -> Vocabulary:
-    counts = written(_counted(texts, lambda t: words_of(t).hashes.view(np.int64)), "words")
-    hashes, own = _collected(counts, _most_frequent(counts, VOCABULARY))
+    counts = written(key_counts(texts.select("text"), "text", lambda part: words_of(part.column("text")).hashes.view(np.int64)), "words")
+    hashes, own = collected_counts(counts, frequency_bound(counts, VOCABULARY))
     total = counts.agg(F.sum("n")).first()[0] or 0
     return Vocabulary(hashes, np.concatenate([[total - own.sum()], own]))
 
@@ -119,10 +80,10 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     words = spark.sparkContext.broadcast(build_vocabulary(docs))
-    counts = _counted(docs, lambda t: _pairs_of(t, words.value)[0]).where(F.col("n") >= SEEN)
+    counts = key_counts(docs.select("text"), "text", lambda part: _pairs_of(part.column("text"), words.value)[0]).where(F.col("n") >= SEEN)
     counts = written(counts, "pairs")
-    least = _most_frequent(counts, FREQUENT_PAIRS)
-    pairs, often = _collected(counts, least)
+    least = frequency_bound(counts, FREQUENT_PAIRS)
+    pairs, often = collected_counts(counts, least)
     frequent = spark.sparkContext.broadcast((pairs, words.value.pair_gain(pairs, often).astype(np.float32)))
     kind = dict(docs.dtypes)["doc_id"]
     scored = docs.mapInArrow(_scorer(words, frequent), f"doc_id {kind}, pair long, words long, score double")

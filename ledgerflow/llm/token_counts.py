@@ -33,7 +33,7 @@ _WHOLE = -(1 << 50)
 _NEVER = np.iinfo(np.int64).max
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in the vocabulary: printable bytes for themselves, others from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
@@ -52,7 +52,7 @@ class MergeCounter:
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
-        self.letters = np.array([vocabulary[c] for c in _byte_letters()], np.int64)
+        self.letters = np.array([vocabulary[c] for c in byte_letters()], np.int64)
         special = sorted((t["content"] for t in parts.get("added_tokens") or []), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.split = regex.compile(PATTERN).findall
