@@ -15,7 +15,8 @@ from ledgerflow.llm.mixing import mixed_sample
 from ledgerflow.llm.near_duplicates import without_near_duplicates
 from ledgerflow.llm.quality import CUT, score_quality, train_quality
 from ledgerflow.llm.sharding import with_shards
-from ledgerflow.llm.tables import corpus_table, written
+from ledgerflow.llm.tables import corpus_table
+from ledgerflow.operators.work_tables import written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

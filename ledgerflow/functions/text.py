@@ -56,11 +56,16 @@ def sku_number(prdno: Column | str) -> Column:
     """The integer a product code stands for, or null.
 
     Outer spaces are ignored; the rest must be decimal digits only (leading zeros
-    allowed). Letters, signs, slashes or an empty code give null, as does a number
-    too large for a 64-bit integer.
+    allowed). Letters, signs, slashes, line breaks or an empty code give null, as does a
+    number too large for a 64-bit integer.
     """
+    return sku_digits(prdno).try_cast("bigint")
+
+
+def sku_digits(prdno: Column | str) -> Column:
+    """A product code of digits only, of any length, without outer spaces and leading zeros; else null."""
     t = F.trim(col_of(prdno))
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"\A[0-9]+\z"), F.regexp_replace(t, "^0+(?=[0-9])", ""))
 
 
 def digits_only(text: Column | str) -> Column:

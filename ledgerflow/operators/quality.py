@@ -29,6 +29,7 @@ from ledgerflow.functions.text import (
     format_phone,
     order_code_from_doc,
     order_code_from_invoice,
+    sku_digits,
     sku_number,
     trim_sku,
 )
@@ -253,22 +254,18 @@ def sku_code_anomalies(prd: DataFrame) -> DataFrame:
     """Product codes the allow-list test treats specially.
 
     ``not_integer``: the trimmed code is not digits only. ``shared_integer``: another
-    product's code reads as the same integer. ``leading_zero``: otherwise starts
-    with 0. The catalog is bounded, so the per-number count is a small aggregate.
+    product's code is the same integer, however long. ``leading_zero``: otherwise starts
+    with 0. The catalog is bounded, so the count per integer is a small aggregate.
     """
-    coded = prd.select("no", trim_sku("no").alias("sku"), sku_number("no").alias("prdno"))
-    shared = (
-        coded.where(F.col("prdno").isNotNull())
-        .groupBy("prdno")
-        .agg(F.count(F.lit(1)).alias("holders"))
-    )
+    coded = prd.select("no", trim_sku("no").alias("sku"), sku_number("no").alias("prdno"), sku_digits("no").alias("digits"))
+    shared = coded.where(F.col("digits").isNotNull()).groupBy("digits").agg(F.count(F.lit(1)).alias("holders"))
     anomaly = (
-        F.when(~F.col("sku").rlike("^[0-9]+$"), F.lit("not_integer"))
+        F.when(F.col("digits").isNull(), F.lit("not_integer"))
         .when(F.col("holders") > 1, F.lit("shared_integer"))
         .when(F.col("sku").startswith("0"), F.lit("leading_zero"))
     )
     return (
-        coded.join(shared, "prdno", "left")
+        coded.join(shared, "digits", "left")
         .withColumn("anomaly", anomaly)
         .where(F.col("anomaly").isNotNull())
         .select("no", "sku", "prdno", "anomaly")

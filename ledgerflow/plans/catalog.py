@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerflow.plans import feeds, publish, quality, reports, state, sync_jobs
+from ledgerflow.plans import clients, feeds, publish, quality, reports, state, sync_jobs
 
 JOBS = {
     "sales_record_all": feeds.sales_record_all,
@@ -53,6 +53,12 @@ JOBS = {
     "sku_forecast_backtest": reports.sku_forecast_backtest,
     "sales_value_by_store_month": reports.sales_value_by_store_month,
     "return_rate_by_sku_month": reports.return_rate_by_sku_month,
+    "customer_identities": clients.customer_identities,
+    "client_contacts": clients.client_contacts,
+    "client_retention_by_cohort": clients.client_retention_by_cohort,
+    "return_reconciliation": quality.return_reconciliation,
+    "invoice_number_gaps": quality.invoice_number_gaps,
+    "products_bought_together": reports.products_bought_together,
     "export_chunks": publish.export_feed_chunks,
     "publish_sales_batch": publish.publish_sales_batch,
     "publish_returns_batch": publish.publish_returns_batch,

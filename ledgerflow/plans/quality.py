@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import quality
+from ledgerflow.operators import quality, reconciliation
 from ledgerflow.plans.feeds import sources
 from ledgerflow.session import new_work_folder
 from ledgerflow.sources.files import read_table
@@ -118,3 +118,13 @@ def validate_source_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     sources(spark, source_dir)
     tables = {name: read_table(spark, source_dir, name, validate=True, recheck=True) for name in ERP_TABLES}
     return quality.source_profiles(tables)
+
+
+def return_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every return against the sale invoice it names: was that much of the product sold there?"""
+    return reconciliation.return_reconciliation(sources(spark, source_dir))
+
+
+def invoice_number_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice numbers missing from a store's sequence, with the days to fetch again."""
+    return reconciliation.invoice_number_gaps(sources(spark, source_dir).pxa)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import trim_sku
-from ledgerflow.operators import reports
+from ledgerflow.operators import baskets, reports
 from ledgerflow.operators.cursor import RETURNS_FEED, SALES_FEED, read_cursor_values
 from ledgerflow.operators.feeds import feed_rows
 from ledgerflow.operators.forecast import forecast_backtest, history_end, trailing_mean_forecast
@@ -130,3 +130,9 @@ def sku_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
             "mae_zero_forecast double, rmse double, rmse_zero_forecast double",
         )
     return forecast_backtest(sales, end)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products sold in the same sale, and how much more often than by chance."""
+    src = sources(spark, source_dir)
+    return baskets.products_bought_together(src.pxa, src.pxaprd)
