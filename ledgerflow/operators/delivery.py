@@ -1,11 +1,11 @@
 """Retry-safe delivery: an append-only destination table and a cursor store.
 
-The destination keeps every delivery under ``rows/feed=<f>/batch=<b>/attempt=<a>``.
+The destination keeps every delivery under ``rows/attempt=<a>/feed=<f>/batch=<b>``.
 A batch is named by what it delivers: ``after-<date>-<time>-<nfno>`` for an
 increment (its starting cursor) and ``backfill-<start>-<end>`` for a window. An
-attempt becomes visible only when its row is appended to the ``deliveries``
-manifest, after its files are complete; readers take the latest recorded attempt of
-each batch. So:
+attempt is noted in ``attempts`` before it is written. It becomes visible only when its
+row is appended to the ``deliveries`` manifest, after its files are complete; readers
+take the latest recorded attempt of each batch. So:
 
 - a crash while writing leaves an unrecorded attempt that no reader sees;
 - a crash after recording but before the cursor commit is repaired by the retry,
@@ -34,6 +34,9 @@ from ledgerflow.functions.keys import committed_key
 from ledgerflow.operators.cursor import CURSOR_SCHEMA, current_cursors
 from ledgerflow.sources.schemas import KEY_COLUMNS, RECORD
 
+#: How the batches of backfills and of repairs are named, before their own part.
+BACKFILL, REPAIR = "backfill-", "repair-"
+
 DELIVERY_COLUMNS = ["feed", "batch", "attempt"]
 
 ROWS_SCHEMA = T.StructType(
@@ -59,6 +62,10 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
+ATTEMPTS_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in DELIVERY_COLUMNS] + [T.StructField("begun_at", T.TimestampType())]
+)
+
 HISTORY_SCHEMA = T.StructType(list(CURSOR_SCHEMA.fields) + [T.StructField("saved_at", T.TimestampType())])
 
 
@@ -85,7 +92,7 @@ def increment_batch(cursor: tuple[int, int, int]) -> str:
 
 
 def backfill_batch(start: int, end: int) -> str:
-    return f"backfill-{start}-{end}"
+    return f"{BACKFILL}{start}-{end}"
 
 
 @dataclass(frozen=True)
@@ -98,6 +105,11 @@ class Delivery:
     key: tuple[int, int, int] | None
 
 
+def _delivery(row, key) -> Delivery:
+    mark = None if key is None or key["date"] is None else (int(key["date"]), int(key["time"]), int(key["nfno"]))
+    return Delivery(row["feed"], row["batch"], int(row["rows"]), mark)
+
+
 class CursorStore:
     """Append-only cursor history ``feed, date, time, nfno, saved_at`` at ``path``."""
 
@@ -138,7 +150,7 @@ class CursorStore:
         current = self.current()
         now = _now()
         rows = [(feed, int(k[0]), int(k[1]), int(k[2]), now) for feed, k in cursors.items()]
-        self.spark.createDataFrame(rows, HISTORY_SCHEMA).write.mode("append").parquet(self.path)
+        self.spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
         for feed, key in cursors.items():
             key = (int(key[0]), int(key[1]), int(key[2]))
             if feed not in current or key > current[feed]:
@@ -154,47 +166,38 @@ class Destination:
         self.root = root.rstrip("/")
         self.rows_path = f"{self.root}/rows"
         self.manifest_path = f"{self.root}/deliveries"
+        self.attempts_path = f"{self.root}/attempts"
 
     def manifest(self) -> DataFrame | None:
         return _read_or_none(self.spark, self.manifest_path, MANIFEST_SCHEMA)
 
-    def recorded(self, feed: str, batch: str) -> Delivery | None:
-        """The latest recorded delivery of one batch, if any (one row)."""
+    def recorded(self, prefix: str) -> dict[tuple[str, str], Delivery]:
+        """The latest recorded delivery of every batch whose name begins with ``prefix``."""
+        last = self._last().where(F.col("batch").startswith(prefix)).collect()
+        return {(r["feed"], r["batch"]): _delivery(r, r) for r in last}
+
+    def _last(self) -> DataFrame:
+        """The latest manifest row of every batch."""
         manifest = self.manifest()
         if manifest is None:
-            return None
-        row = (
-            manifest.where((F.col("feed") == feed) & (F.col("batch") == batch))
-            .orderBy(F.col("saved_at").desc())
-            .limit(1)
-            .collect()
-        )
-        if not row:
-            return None
-        r = row[0]
-        key = None if r["date"] is None else (int(r["date"]), int(r["time"]), int(r["nfno"]))
-        return Delivery(feed, batch, int(r["rows"]), key)
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return manifest.groupBy("feed", "batch").agg(F.max_by(F.struct("*"), "saved_at").alias("last")).select("last.*")
 
-    def write(self, rows: DataFrame) -> str:
-        """Write rows carrying ``feed`` and ``batch`` as one new attempt; not yet
+    def write(self, rows: DataFrame, batches: list[tuple[str, str]]) -> str:
+        """Write rows of the given (feed, batch) pairs as one new attempt; not yet
         visible to readers. Returns the attempt id."""
         attempt = f"a{uuid.uuid4().hex[:16]}"
-        (
-            rows.withColumn("attempt", F.lit(attempt))
-            .select(*[f.name for f in ROWS_SCHEMA.fields])
-            .write.mode("append")
-            .partitionBy(*DELIVERY_COLUMNS)
-            .parquet(self.rows_path)
-        )
+        now = _now()
+        begun = [(feed, batch, attempt, now) for feed, batch in batches]
+        self.spark.createDataFrame(begun, ATTEMPTS_SCHEMA).coalesce(1).write.mode("append").parquet(self.attempts_path)
+        columns = [f.name for f in ROWS_SCHEMA.fields if f.name != "attempt"]
+        rows.select(*columns).write.partitionBy("feed", "batch").parquet(f"{self.rows_path}/attempt={attempt}")
         return attempt
 
     def attempt_rows(self, attempt: str) -> DataFrame:
-        """Rows of one attempt; only that attempt's folders are listed."""
-        path = f"{self.rows_path}/feed=*/batch=*/attempt={attempt}"
-        data = _read_or_none(self.spark, path, ROWS_SCHEMA, base=self.rows_path)
-        if data is None:
-            return self.spark.createDataFrame([], ROWS_SCHEMA)
-        return data.where(F.col("attempt") == attempt)
+        """Rows of one attempt; only that attempt's folder is listed."""
+        path = f"{self.rows_path}/attempt={attempt}"
+        return self.spark.read.schema(ROWS_SCHEMA).option("basePath", self.rows_path).parquet(path)
 
     def measure(self, attempt: str) -> list[Delivery]:
         """Row count and high-water mark of every batch in an attempt, from its files."""
@@ -207,12 +210,7 @@ class Destination:
             )
             .collect()
         )
-        out = []
-        for r in marks:
-            k = r["k"]
-            key = None if k is None or k["date"] is None else (int(k["date"]), int(k["time"]), int(k["nfno"]))
-            out.append(Delivery(r["feed"], r["batch"], int(r["rows"]), key))
-        return out
+        return [_delivery(r, r["k"]) for r in marks]
 
     def record(self, attempt: str, deliveries: list[Delivery]) -> None:
         """Make an attempt's batches visible: append their manifest rows."""
@@ -232,13 +230,22 @@ class Destination:
             )
             for d in deliveries
         ]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest_path)
+        # One file, so that all of them become visible at once.
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+
+    def log(self) -> DataFrame:
+        """The recorded delivery of every batch: its rows, greatest key and save time, and as
+        ``attempt`` how many attempts it took. Attempts that a later one replaced are not listed."""
+        last, begun = self._last(), _read_or_none(self.spark, self.attempts_path, ATTEMPTS_SCHEMA)
+        if begun is None:
+            return last.withColumn("attempt", F.lit(None).cast("int"))
+        tries = begun.select("feed", "batch", "begun_at").join(last.select("feed", "batch", "saved_at"), ["feed", "batch"])
+        tries = tries.where("begun_at <= saved_at").groupBy("feed", "batch").agg(F.count("*").cast("int").alias("attempt"))
+        return last.drop("attempt").join(tries, ["feed", "batch"]).select(MANIFEST_SCHEMA.names)
 
     def rows(self) -> DataFrame:
         """Visible rows: the latest recorded attempt of every batch."""
-        manifest = self.manifest()
         data = _read_or_none(self.spark, self.rows_path, ROWS_SCHEMA)
-        if manifest is None or data is None:
+        if data is None:
             return self.spark.createDataFrame([], ROWS_SCHEMA)
-        latest = manifest.groupBy("feed", "batch").agg(F.max_by("attempt", "saved_at").alias("attempt"))
-        return data.join(latest, DELIVERY_COLUMNS, "left_semi")
+        return data.join(self._last(), DELIVERY_COLUMNS, "left_semi")

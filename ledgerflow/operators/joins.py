@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Dimension tables at or below this many rows are broadcast; larger ones are joined
@@ -77,3 +79,25 @@ def customer_join(big: DataFrame, customers: DataFrame, key: str = "custno", how
     size statistics allow it, and shuffles both sides otherwise.
     """
     return salted_join(big, customers, key, HOT_CUSTOMERS, how)
+
+
+def key_ranges(rows: DataFrame, key: str, most: int = 64) -> list[tuple[int, int]]:
+    """At most ``most`` inclusive ranges that hold every value of a whole-number column."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return []
+    width = (high - low) // most + 1
+    part = F.expr(f"({key} - {low}L) div {width}L")
+    found = rows.where(F.col(key).isNotNull()).groupBy(part.alias("part")).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    ranges: list[tuple[int, int]] = []
+    for _, start, end in sorted(found.collect()):
+        # Ranges with little between them are read as one.
+        if ranges and start - ranges[-1][1] <= width:
+            start = ranges.pop()[0]
+        ranges.append((start, end))
+    return ranges
+
+
+def within_ranges(key: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """Whether a column is in one of the ranges, as plain comparisons that a scan can apply."""
+    return reduce(or_, [F.col(key).between(*r) for r in ranges], F.lit(False))

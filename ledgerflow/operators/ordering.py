@@ -100,3 +100,20 @@ def replicate_rows(df: DataFrame, count_col: str, block: int = 1000) -> DataFram
     return blocks.select(
         *df.columns, F.explode(F.array_repeat(F.lit(1), size.cast("int"))).alias("__copy")
     ).drop("__copy")
+
+
+def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows of ``left`` beyond their count in ``right``, each extra copy once.
+
+    Both sides are counted per whole row (nulls equal), so hot rows are combined
+    map-side before the shuffle; copies are regenerated with ``explode``.
+    """
+    cols = left.columns
+    counted = (
+        left.select(*cols, F.lit(1).alias("__n"))
+        .unionByName(right.select(*cols, F.lit(-1).alias("__n")))
+        .groupBy(*cols)
+        .agg(F.sum("__n").alias("__n"))
+        .where(F.col("__n") > 0)
+    )
+    return replicate_rows(counted, "__n").drop("__n")

@@ -32,7 +32,7 @@ from ledgerflow.functions.text import (
     order_code_from_invoice,
     trim_sku,
 )
-from ledgerflow.operators.joins import bounded_broadcast, customer_join
+from ledgerflow.operators.joins import bounded_broadcast, customer_join, key_ranges, within_ranges
 from ledgerflow.operators.products import product_dimension
 from ledgerflow.sources.files import SourceTables
 from ledgerflow.sources.schemas import KEY_COLUMNS, RECORD_COLUMNS
@@ -105,7 +105,8 @@ def sales_rows(src: SourceTables, sel: Selection = Selection()) -> DataFrame:
 
     Lines meet headers on ``xano`` alone, so a line booked at another store enters
     the header's store; the price is matched on the line's own store. ``storeno`` is
-    the header's store.
+    the header's store. After a cursor or in a window, the ranges of transactions that the
+    selected headers span are found first, so that lines and prices of others are not read.
     """
     headers = src.pxa.select(
         "xano", F.col("storeno").alias("header_store"), "custno", "date", "time", "nfno", "nfse", *sel.carry
@@ -118,8 +119,12 @@ def sales_rows(src: SourceTables, sel: Selection = Selection()) -> DataFrame:
         headers = headers.where(in_date_window("date", *sel.window))
 
     products = _products(src, sel)
-    lines = src.pxaprd.select("xano", "storeno", "prdno", "qtty").join(products, "prdno", "inner")
+    lines = src.pxaprd.select("xano", "storeno", "prdno", "qtty")
     prices = src.xaprd2.select("xano", "storeno", "prdno", "precoUnitario")
+    if (sel.window or any(sel.after or ())) and not headers.isStreaming:
+        selected = within_ranges("xano", key_ranges(headers, "xano"))
+        lines, prices = lines.where(selected), prices.where(selected)
+    lines = lines.join(products, "prdno", "inner")
     customers = customer_dimension(src.custp)
     if sel.allowlist:
         # Same broadcast relation as the line join, so Spark builds it once.

@@ -72,5 +72,7 @@ JOBS = {
     "backfill_monthly_series": sync_jobs.backfill_monthly_series,
     "sync_catchup_bounded_batches": sync_jobs.sync_catchup_bounded_batches,
     "sync_replay_snapshots": sync_jobs.sync_replay_snapshots,
+    "destination_repaired": sync_jobs.destination_repaired,
+    "feed_delivery_log": sync_jobs.feed_delivery_log,
     "late_rows_missed": sync_jobs.late_rows_missed,
 }

@@ -6,20 +6,22 @@ The ranges only shape the split: rows outside them still land in the first or la
 range, so nothing is lost. Reads are pushed down: Spark sends the selected columns
 and simple filters (the cursor predicate among them) to the database.
 
-Parallel reads are separate transactions, not one snapshot. Bound each read at a
-settled key (``upper_key``), such as a date before the current business day, so that
-no transaction is read half.
+Parallel reads are separate transactions, not one snapshot. So ``DatabaseTables`` chooses
+one settled business day before it reads anything, and takes no header or movement of a later
+one: a sale whose lines are still being written is left whole to a later run, and as no
+delivered key is later than that day, the cursor stays before it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.sources.files import SourceTables
+from ledgerflow.sources.files import SourceTables, read_table
 from ledgerflow.sources.schemas import SOURCE_TABLES
 
 # Numeric split column of each source table.
@@ -87,21 +89,42 @@ def read_table_jdbc(
 CONNECTION_PROPERTIES = ("user", "password", "driver", "fetchsize")
 
 
+#: Tables that the feeds keep themselves, beside those of the business system.
+OWN_TABLES = ("sku_allowlist", "feed_cursor")
+
+
+def settled_day(spark: SparkSession) -> int:
+    """The last business date (``yyyyMMdd``) whose transactions are complete.
+
+    It is the setting ``spark.ledgerflow.jdbc.until``, or else the day before today (UTC).
+    """
+    yesterday = dt.datetime.now(dt.timezone.utc) - dt.timedelta(days=1)
+    return int(spark.conf.get("spark.ledgerflow.jdbc.until", None) or f"{yesterday:%Y%m%d}")
+
+
 @dataclass
 class DatabaseTables(SourceTables):
     """The source tables of a database; ``root`` is its JDBC URL.
 
-    ``until`` is the last business date to read: movements and headers of later dates
-    may still be changing. Rows without a date are always read.
+    ``until`` is the last business date to read, by default the settled day when this is made:
+    movements and headers of later dates may still be changing. Rows without a date are
+    always read. The allow-list and saved cursors come from the folder that the setting
+    ``spark.ledgerflow.lists`` names, if any, and else from the database too.
     """
 
     until: int | None = None
 
+    def __post_init__(self) -> None:
+        self.until = self.until or settled_day(self.spark)
+
     def table(self, name: str) -> DataFrame:
+        lists = self.spark.conf.get("spark.ledgerflow.lists", None)
+        if name not in self.overrides and lists and name in OWN_TABLES:
+            self.overrides[name] = read_table(self.spark, lists, name)
         if name not in self.overrides:
             settings = {p: self.spark.conf.get(f"spark.ledgerflow.jdbc.{p}", None) for p in CONNECTION_PROPERTIES}
             properties = {p: value for p, value in settings.items() if value is not None}
-            settled = ("date", self.until) if self.until is not None and name in ("pxa", "xalog2") else None
+            settled = ("date", self.until) if name in ("pxa", "xalog2") else None
             self.overrides[name] = read_table_jdbc(self.spark, self.root, name, properties, upper_key=settled)
         return self.overrides[name]
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from fixtures import LOADED, ROWS, edge_prices, write_edge_tables
 from ledgerflow.__main__ import main
 from ledgerflow.plans import feeds
 from ledgerflow.plans.deliveries import stream, sync
@@ -19,15 +20,54 @@ def _sorted(df):
     return sorted(map(str, df.collect()))
 
 
-def test_sync_from_a_database_equals_files(spark, sf0001, tmp_path, monkeypatch):
+@pytest.fixture()
+def setting(spark):
+    """Change a session setting for one test."""
+    changed = []
+
+    def change(name, value):
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+def _database_of(spark, folder):
+    """A stand-in for ``DataFrameReader.jdbc`` that serves the tables of a folder."""
+
     def from_files(self, url, table, **options):
         if table.startswith("("):
             column, name = table.split("MIN(")[1].split(")")[0], table.split(" FROM ")[1].split(")")[0]
-            return read_table(spark, sf0001, name).agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
-        return read_table(spark, sf0001, table)
+            return read_table(spark, folder, name).agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
+        return read_table(spark, folder, table)
+
+    return from_files
+
+
+def test_sale_written_during_the_read_is_left_whole_to_the_next_run(spark, tmp_path, monkeypatch, setting):
+    # Made up: the header of sale 16 is there at the first run, one of its two lines is not yet.
+    headers = ROWS["pxa"] + [(16, 1, 1, 20260202, 50, 700, "1", LOADED)]
+    lines = ROWS["pxaprd"] + [(16, 1, "  101", 1000)]
+    prices = edge_prices() + [(16, 1, "  101", 500), (16, 1, "  102", 500)]
+    tables = {"pxa": headers, "pxaprd": lines, "xaprd2": prices}
+    during = write_edge_tables(spark, str(tmp_path / "during"), tables)
+    after = write_edge_tables(spark, str(tmp_path / "after"), {**tables, "pxaprd": lines + [(16, 1, "  102", 1000)]})
+    setting("spark.ledgerflow.lists", during)
+    sold = []
+    for day, folder in (("20260201", during), ("20260202", after)):
+        setting("spark.ledgerflow.jdbc.until", day)
+        monkeypatch.setattr(DataFrameReader, "jdbc", _database_of(spark, folder))
+        rows = sync(spark, "jdbc:example://db", str(tmp_path / "out")).where("feed = 'pxa'")
+        sold.append((rows.count(), rows.where("col_nfno = 700").count()))
+    assert sold == [(7, 0), (9, 2)]
+
 
+def test_sync_from_a_database_equals_files(spark, sf0001, tmp_path, monkeypatch, setting):
+    setting("spark.ledgerflow.jdbc.until", "99991231")
     want = _sorted(sync(spark, sf0001, str(tmp_path / "files")))
-    monkeypatch.setattr(DataFrameReader, "jdbc", from_files)
+    monkeypatch.setattr(DataFrameReader, "jdbc", _database_of(spark, sf0001))
     assert want and _sorted(sync(spark, "jdbc:example://db", str(tmp_path / "database"))) == want
     assert _sorted(sync(spark, "jdbc:example://db", str(tmp_path / "database"))) == want
 

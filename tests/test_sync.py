@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fixtures import LOADED, ROWS, edge_prices, write_edge_tables
 from ledgerflow.operators.cursor import RETURNS_FEED, SALES_FEED
+from ledgerflow.operators.feeds import feed_rows
 from ledgerflow.plans.sync import SyncJob, catch_up_in_batches, month_windows
 from ledgerflow.sources.files import load_sources
 
@@ -130,7 +131,7 @@ def test_month_windows_cover_real_days_only():
 def test_catch_up_never_splits_a_key(spark, landing, tmp_path):
     job = _job(spark, landing, tmp_path)
     job.init_state(None)
-    rows = catch_up_in_batches(job, SALES_FEED, max_keys=2).collect()
+    rows = catch_up_in_batches(job, str(tmp_path / "staging"), SALES_FEED, max_keys=2).collect()
     assert len(rows) == 7
     by_key = {}
     for r in rows:
@@ -142,6 +143,95 @@ def test_catch_up_never_splits_a_key(spark, landing, tmp_path):
     assert os.path.isdir(job.destination.rows_path)
 
 
+@pytest.mark.parametrize("stop", ["deliver_rows", "commit"])
+def test_stopped_catch_up_goes_on_with_the_next_run(spark, landing, tmp_path, monkeypatch, stop):
+    whole = _job(spark, landing, tmp_path)
+    whole.init_state(None)
+    want = sorted(map(str, catch_up_in_batches(whole, str(tmp_path / "whole"), SALES_FEED, 1).collect()))
+    job = _job(spark, landing, tmp_path)
+    job.init_state(None)
+    real, calls = getattr(job, stop), []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return real(*args)
+
+    monkeypatch.setattr(job, stop, stopping)
+    with pytest.raises(RuntimeError):
+        catch_up_in_batches(job, str(tmp_path / "staging"), SALES_FEED, 1)
+    again = SyncJob(job.src, job.destination, type(job.cursors)(spark, job.cursors.path))
+    assert sorted(map(str, catch_up_in_batches(again, str(tmp_path / "staging"), SALES_FEED, 1).collect())) == want
+    assert set(again.destination.log().select("attempt").collect()) == {(1,)}
+    assert again.cursors.history().where(F.col("feed") == SALES_FEED).count() == 5
+
+
+def test_repair_adds_what_is_missing_once(spark, tmp_path):
+    base = write_edge_tables(spark, str(tmp_path / "v1"))
+    job = SyncJob.at(load_sources(spark, base), str(tmp_path / "work"))
+    job.init_state(None)
+    job.run_incremental()
+    job.run_backfill()  # holds the same rows, returns with the opposite sign
+    # A late sale, and a second copy of a delivered line.
+    newer = write_edge_tables(
+        spark,
+        str(tmp_path / "v2"),
+        {
+            "pxa": ROWS["pxa"] + [(16, 1, 1, 20260104, 100, 700, "1", LOADED)],
+            "pxaprd": ROWS["pxaprd"] + [(16, 1, "  101", 1000), (10, 1, "  101", 2500)],
+            "xaprd2": edge_prices() + [(16, 1, "  101", 500)],
+        },
+    )
+    before = job.cursors.current()
+    later = SyncJob(load_sources(spark, newer), job.destination, job.cursors)
+    assert [(d.feed, d.rows) for d in later.repair()] == [(SALES_FEED, 2)]
+    assert later.repair() == []
+    rows = later.repaired_rows()
+    assert {tuple(r) for r in rows.groupBy("origin").count().collect()} == {("increment", 11), ("backfill", 2)}
+    assert {r["col_nfno"] for r in rows.where("origin = 'backfill'").collect()} == {500, 700}
+    assert job.cursors.current() == before
+
+
+def test_repaired_destination_holds_the_larger_count_of_each_row(spark, sf0001):
+    from collections import Counter
+
+    from ledgerflow.plans.sync_jobs import backfill_monthly_series, destination_repaired, sync_replay_snapshots
+
+    def counted(df, sign=1):
+        rows = []
+        for r in df.collect():
+            r = r.asDict()
+            r["total_value"] = None if r["total_value"] is None else r["total_value"] * (sign if r["feed"] == RETURNS_FEED else 1) + 0.0
+            rows.append(tuple(r.values()))
+        return Counter(rows)
+
+    held = counted(sync_replay_snapshots(spark, sf0001).drop("run_no"))
+    fresh = counted(backfill_monthly_series(spark, sf0001).drop("month"), sign=-1)
+    repaired = destination_repaired(spark, sf0001).collect()
+    assert Counter(tuple(r)[:-1] for r in repaired) == held | fresh
+    assert Counter(tuple(r)[:-1] for r in repaired if r["origin"] == "increment") == held
+
+
+def test_log_shows_the_second_attempt_of_a_stopped_run(spark, sf0001):
+    from ledgerflow.plans.sync_jobs import feed_delivery_log, sync_replay_snapshots
+
+    log = feed_delivery_log(spark, sf0001).collect()
+    assert {(r["feed"], r["batch"]): r["attempt"] for r in log if r["attempt"] != 1} == {(SALES_FEED, 2): 2}
+    rows = sync_replay_snapshots(spark, sf0001).groupBy("feed", "run_no").count().collect()
+    assert {(r["feed"], r["batch"]): r["rows"] for r in log} == {(r["feed"], r["run_no"]): r["count"] for r in rows}
+    for feed in (SALES_FEED, RETURNS_FEED):
+        saved = [r["saved_at"] for r in sorted(log, key=lambda r: r["batch"]) if r["feed"] == feed]
+        assert saved == sorted(saved) and None not in saved
+
+
+def test_increment_reads_only_lines_of_its_transactions(spark, landing):
+    src = load_sources(spark, landing)
+    plan = feed_rows(src, SALES_FEED, after=(20260105, 36001, 400))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "qtty" in line or "precoUnitario" in line and "FileScan" in line]
+    assert len(scans) == 2 and all("GreaterThanOrEqual(xano,13)" in scan for scan in scans)
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 def test_replay_equals_brute_force_snapshot_runs(spark, tmp_path, folder_name):
     from conftest import data_root
