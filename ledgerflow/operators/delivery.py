@@ -73,12 +73,10 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType, base: str | None = None) -> DataFrame | None:
-    reader = spark.read.schema(schema)
-    if base:
-        reader = reader.option("basePath", base)
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
     try:
-        df = reader.parquet(path)
+        df = spark.read.schema(schema).parquet(path)
         df.schema  # resolves the path
         return df
     except AnalysisException as err:
@@ -119,7 +117,7 @@ class CursorStore:
         self._current: dict[str, tuple[int, int, int]] | None = None
 
     def history(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.path, HISTORY_SCHEMA)
+        return read_or_none(self.spark, self.path, HISTORY_SCHEMA)
 
     def seed(self, history: DataFrame) -> None:
         """Copy an existing cursor history in (feed, key and save time only)."""
@@ -169,7 +167,7 @@ class Destination:
         self.attempts_path = f"{self.root}/attempts"
 
     def manifest(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.manifest_path, MANIFEST_SCHEMA)
+        return read_or_none(self.spark, self.manifest_path, MANIFEST_SCHEMA)
 
     def recorded(self, prefix: str) -> dict[tuple[str, str], Delivery]:
         """The latest recorded delivery of every batch whose name begins with ``prefix``."""
@@ -236,7 +234,7 @@ class Destination:
     def log(self) -> DataFrame:
         """The recorded delivery of every batch: its rows, greatest key and save time, and as
         ``attempt`` how many attempts it took. Attempts that a later one replaced are not listed."""
-        last, begun = self._last(), _read_or_none(self.spark, self.attempts_path, ATTEMPTS_SCHEMA)
+        last, begun = self._last(), read_or_none(self.spark, self.attempts_path, ATTEMPTS_SCHEMA)
         if begun is None:
             return last.withColumn("attempt", F.lit(None).cast("int"))
         tries = begun.select("feed", "batch", "begun_at").join(last.select("feed", "batch", "saved_at"), ["feed", "batch"])
@@ -245,7 +243,7 @@ class Destination:
 
     def rows(self) -> DataFrame:
         """Visible rows: the latest recorded attempt of every batch."""
-        data = _read_or_none(self.spark, self.rows_path, ROWS_SCHEMA)
+        data = read_or_none(self.spark, self.rows_path, ROWS_SCHEMA)
         if data is None:
             return self.spark.createDataFrame([], ROWS_SCHEMA)
         return data.join(self._last(), DELIVERY_COLUMNS, "left_semi")

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.plans.feeds import sources
 from ledgerflow.plans.sync import SyncJob
 from ledgerflow.sources.files import table_path
+from ledgerflow.sources.schemas import RECORD_COLUMNS
 from ledgerflow.streaming.feed_stream import delivered, run_feed_stream
+from ledgerflow.streaming.scheduled import run_scheduled_stream, scheduled_rows
 
 
 def sync(spark: SparkSession, source_dir: str, folder: str) -> DataFrame:
@@ -25,4 +27,12 @@ def stream(spark: SparkSession, source_dir: str, folder: str) -> DataFrame:
     return delivered(spark, f"{folder}/rows")
 
 
-DELIVERIES = {"sync": sync, "stream": stream}
+def scheduled_stream(spark: SparkSession, source_dir: str, folder: str) -> DataFrame:
+    """Like ``stream``, for a scheduler: each row also tells which start (``run_no``) delivered it."""
+    headers, movements = (table_path(source_dir, name) for name in ("pxa", "xalog2"))
+    src = sources(spark, source_dir)
+    run_scheduled_stream(src, headers, movements, folder)
+    return scheduled_rows(src, folder).select("feed", *RECORD_COLUMNS, "run_no")
+
+
+DELIVERIES = {"sync": sync, "stream": stream, "scheduled_stream": scheduled_stream}

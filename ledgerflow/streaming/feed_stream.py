@@ -39,14 +39,16 @@ def feed_stream(
     returns_landing: str,
     store: int | None = DEFAULT_STORE,
     max_files: int | None = None,
+    with_key: bool = False,
 ) -> DataFrame:
-    """Streaming rows of both feeds: ``feed`` and the 15 record columns."""
+    """Streaming rows of both feeds: ``feed``, the 15 record columns and, if asked for, the raw key."""
     spark = static.spark
     headers = read_landing(spark, sales_landing, PXA, max_files)
     moves = read_landing(spark, returns_landing, XALOG2, max_files)
     sales = feed_rows(static.with_tables(pxa=headers), SALES_FEED, after=None, store=store)
     returns = feed_rows(static.with_tables(xalog2=moves), RETURNS_FEED, after=None, store=store)
-    return tag_feed(published(sales), SALES_FEED).unionByName(tag_feed(published(returns), RETURNS_FEED))
+    sales, returns = (published(rows, with_key=with_key) for rows in (sales, returns))
+    return tag_feed(sales, SALES_FEED).unionByName(tag_feed(returns, RETURNS_FEED))
 
 
 def prune_static(static: SourceTables, staging: str, store: int | None = DEFAULT_STORE) -> SourceTables:

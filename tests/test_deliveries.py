@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from fixtures import LOADED, ROWS, edge_prices, write_edge_tables
 from ledgerflow.__main__ import main
+from ledgerflow.operators.delivery import Destination
 from ledgerflow.plans import feeds
-from ledgerflow.plans.deliveries import stream, sync
+from ledgerflow.plans.deliveries import scheduled_stream, stream, sync
 from ledgerflow.sources.files import read_table
+from ledgerflow.sources.schemas import PXA, PXAPRD, XAPRD2
 
 
 def _sorted(df):
@@ -94,3 +96,31 @@ def test_stream_takes_each_landed_file_once(spark, sf0001, tmp_path):
 def test_standing_jobs_need_a_folder(sf0001):
     with pytest.raises(SystemExit):
         main(["sync", sf0001])
+
+
+def test_scheduled_stream_tells_which_start_delivered_a_row(spark, tmp_path, monkeypatch):
+    landing = write_edge_tables(spark, str(tmp_path / "landing"))
+    out = str(tmp_path / "out")
+
+    def runs():
+        return {(r["feed"], r["run_no"]): r["count"] for r in scheduled_stream(spark, landing, out).groupBy("feed", "run_no").count().collect()}
+
+    assert runs() == {("pxa", 1): 7, ("xalog2", 1): 4}
+    late = [(17, 1, 1, 20250101, 100, 700, "1", LOADED)]
+    spark.createDataFrame(late, PXA).coalesce(1).write.mode("append").parquet(f"{landing}/pxa.parquet")
+    lines = [(17, 1, "  101", 1000)]
+    spark.createDataFrame(lines, PXAPRD).coalesce(1).write.mode("append").parquet(f"{landing}/pxaprd.parquet")
+    prices = [(17, 1, "  101", 500)]
+    spark.createDataFrame(prices, XAPRD2).coalesce(1).write.mode("append").parquet(f"{landing}/xaprd2.parquet")
+    # The second start stops after its rows are visible, before the stream notes the micro-batch as done.
+    real = Destination.record
+
+    def stopping(self, attempt, deliveries):
+        real(self, attempt, deliveries)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(Destination, "record", stopping)
+        runs()
+    assert runs() == {("pxa", 1): 7, ("xalog2", 1): 4, ("pxa", 3): 1}
+    assert runs() == {("pxa", 1): 7, ("xalog2", 1): 4, ("pxa", 3): 1}
