@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.arrays import slices
 
 #: Distinct keys that a counting task gathers before it passes them on.
-_GATHERED = 2_000_000
+_GATHERED = 1_000_000
+#: Bytes of the sized column taken at once; every byte may stand for one key.
+KEYED_BYTES = 1 << 19
 
 
 def key_counts(rows: DataFrame, column: str, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
@@ -27,7 +29,7 @@ def key_counts(rows: DataFrame, column: str, keys_of: Callable[[pa.RecordBatch],
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
-        for part in slices(batches, column):
+        for part in slices(batches, column, KEYED_BYTES):
             held.append(np.unique(keys_of(part), return_counts=True))
             if sum(len(k) for k, _ in held) > _GATHERED:
                 held = [_merged(held)]

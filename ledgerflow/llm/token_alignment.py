@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import slices
-from ledgerflow.llm.key_counts import collected_counts, frequency_bound, key_counts, places_of
+from ledgerflow.llm.key_counts import KEYED_BYTES, collected_counts, frequency_bound, key_counts, places_of
 from ledgerflow.llm.tables import corpus_table
 from ledgerflow.llm.token_counts import PATTERN, byte_letters
 from ledgerflow.operators.work_tables import written
@@ -163,7 +163,7 @@ def align_tokens(docs: DataFrame, pairs_file: str, pieces_file: str) -> DataFram
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, pieces = BytePairs(definitions.value[0]), Pieces(definitions.value[1])
         sizes = [np.array(list(map(len, side.bytes)), np.int64) for side in (pairs, pieces)]
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", KEYED_BYTES):
             found = []
             for text in part.column("text").to_pylist():
                 own = ([], [])
@@ -212,7 +212,7 @@ def with_link_scores(aligned: DataFrame) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (frequent, often), (pieces, best) = known.value
-        for part in slices(batches, "steps"):
+        for part in slices(batches, "steps", KEYED_BYTES):
             pairs, ids = _pairs_of(part), part.column("__row").to_numpy()
             links = pc.binary_length(part.column("steps")).to_numpy()
             row = np.repeat(np.arange(len(ids)), links)
