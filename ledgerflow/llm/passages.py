@@ -29,15 +29,19 @@ GAP = 12
 _GEAR = (mix(np.arange(256, dtype=np.uint64) + np.uint64(1)) >> np.uint64(32)).astype(np.uint32)
 
 
-def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """Positions after which a chunk ends, decided by the 32 + GAP bytes before each alone."""
+def chunk_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Positions after which a chunk ends, decided by the 32 + GAP bytes before each in its text.
+
+    Text i has the bytes bounds[i] to bounds[i + 1] - 1. Where it stands has no influence.
+    """
     rolling = _GEAR[data]
-    for shift in (1, 2, 4, 8, 16):  # the sum of gear[byte] << age over the last 32 bytes
+    place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+    for shift in (1, 2, 4, 8, 16):  # the sum of gear[byte] << age over the last 32 bytes of the text
         later = rolling.copy()
-        later[shift:] += rolling[:-shift] << np.uint32(shift)
+        later[shift:] += np.where(place[shift:] >= shift, rolling[:-shift] << np.uint32(shift), np.uint32(0))
         rolling = later
     ends = np.flatnonzero(rolling >> np.uint32(32 - BOUNDARY_BITS) == 0) + 1
-    return ends[np.diff(ends, prepend=-GAP - 1) > GAP]
+    return ends[(np.diff(ends, prepend=-GAP - 1) > GAP) | (np.diff(ends - place[ends - 1], prepend=-1) != 0)]
 
 
 def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -46,7 +50,7 @@ def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, none, none
-    ends = np.unique(np.concatenate([chunk_ends(data), bounds[1:][np.diff(bounds) > 0]]))
+    ends = np.unique(np.concatenate([chunk_ends(data, bounds), bounds[1:][np.diff(bounds) > 0]]))
     starts = np.concatenate([[0], ends[:-1]])
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(mix(data.astype(np.uint64) + np.uint64(1)) * power_table(BASE, len(data)), out=sums[1:])
