@@ -66,48 +66,58 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, least: int = TILE_WORDS) ->
         longest = low
         starts, hashes = a.windows(longest)
         places, found = b.windows(longest)
-        for start, value in zip(starts.tolist(), hashes):
-            for place in places[found == value].tolist():
-                if a.free[start : start + longest].all() and b.free[place : place + longest].all():
+        order = np.argsort(found, kind="stable")
+        places, found = places[order], found[order]
+        # The next place to try for each hash: one that was taken never becomes free again.
+        upcoming = {}
+        for start, value, first in zip(starts.tolist(), hashes.tolist(), np.searchsorted(found, hashes).tolist()):
+            at = upcoming.get(value, first)
+            while at < len(found) and found[at] == value and a.free[start : start + longest].all():
+                place = int(places[at])
+                if b.free[place : place + longest].all():
                     a.free[start : start + longest] = b.free[place : place + longest] = False
                     tiles.append((start, place, longest))
+                at += 1
+            upcoming[value] = at
 
 
 class BenchmarkIndex:
-    """The words of a block of items, and where each run of ``TILE_WORDS`` words occurs in them."""
+    """The words of a block of items, and which items hold each run of ``TILE_WORDS`` words."""
 
     def __init__(self, texts: pa.Array):
         words = words_of(texts)
         self.items = np.split(words.hashes, words.first[1:-1])
         seeds, first = shingles_of(words, TILE_WORDS)
+        self.runs = np.split(seeds, first[1:-1])
         item = np.repeat(np.arange(len(texts)), np.diff(first))
-        place = np.arange(len(seeds)) - first[item]
         long = np.diff(words.first)[item] >= TILE_WORDS
-        order = np.argsort(seeds[long], kind="stable")
-        self.seeds, self.item, self.place = seeds[long][order], item[long][order], place[long][order]
+        self.seeds, self.item = _distinct(seeds[long], item[long])
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.seeds >> np.uint64(64 - _FILTER_BITS)] = True
 
     def matches(self, texts: pa.Array, coverage: float) -> Iterator[tuple[int, int, int, list]]:
-        """(text, item, words of the item, tiles) wherever the tiles cover the wanted share."""
+        """(text, item, words of the item, tiles) wherever the tiles cover the wanted share.
+
+        A run that a text or an item repeats is looked up once.
+        """
         words = words_of(texts)
         runs, first = shingles_of(words, TILE_WORDS)
         maybe = np.flatnonzero(self.filter[runs >> np.uint64(64 - _FILTER_BITS)])
-        low, high = (np.searchsorted(self.seeds, runs[maybe], side) for side in ("left", "right"))
+        shared, text = _distinct(runs[maybe], np.searchsorted(first, maybe, "right") - 1)
+        low, high = (np.searchsorted(self.seeds, shared, side) for side in ("left", "right"))
         times = high - low
-        run = np.repeat(maybe, times)
+        run = np.repeat(np.arange(len(shared)), times)
         seed = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-        text = np.searchsorted(first, run, "right") - 1
-        pair = text * len(self.items) + self.item[seed]
+        pair = text[run] * len(self.items) + self.item[seed]
         order = np.argsort(pair, kind="stable")
         cuts = np.flatnonzero(np.diff(pair[order])) + 1
         for group in np.split(order, cuts) if len(order) else []:
-            t, i = int(text[group[0]]), int(self.item[seed[group[0]]])
-            item, own = self.items[i], words.hashes[words.first[t] : words.first[t + 1]]
+            t, i = int(text[run[group[0]]]), int(self.item[seed[group[0]]])
+            item, own, common = self.items[i], words.hashes[words.first[t] : words.first[t + 1]], shared[run[group]]
             # Tiles lie within shared runs: these bound the coverage, and only their words need tiling.
-            if _covered(self.place[seed[group]], len(item)).sum() < coverage * len(item):
+            if _covered(np.flatnonzero(np.isin(self.runs[i], common)), len(item)).sum() < coverage * len(item):
                 continue
-            near = np.flatnonzero(_covered(run[group] - first[t], len(own)))
+            near = np.flatnonzero(_covered(np.flatnonzero(np.isin(runs[first[t] : first[t + 1]], common)), len(own)))
             gaps = np.flatnonzero(np.diff(near) > 1) + 1
             kept, where = np.insert(own[near], gaps, 0), np.insert(near, gaps, -1)
             tiles = [(a, int(where[b]), n) for a, b, n in greedy_tiles(item, kept)]
@@ -115,10 +125,19 @@ class BenchmarkIndex:
                 yield t, i, len(item), tiles
 
 
+def _distinct(runs: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a run and its owner, in ascending order of the runs."""
+    order = np.lexsort((owner, runs))
+    runs, owner = runs[order], owner[order]
+    fresh = np.ones(len(runs), bool)
+    fresh[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
+    return runs[fresh], owner[fresh]
+
+
 def _covered(starts: np.ndarray, size: int) -> np.ndarray:
     change = np.zeros(size + 1, np.int64)
-    np.add.at(change, np.unique(starts), 1)
-    np.add.at(change, np.minimum(np.unique(starts) + TILE_WORDS, size), -1)
+    np.add.at(change, starts, 1)
+    np.add.at(change, np.minimum(starts + TILE_WORDS, size), -1)
     return np.cumsum(change)[:size] > 0
 
 
