@@ -72,6 +72,23 @@ def test_few_near_duplicates_on_a_common_template(spark, monkeypatch, part, wort
     assert {r.doc_id: r.class_id for r in found} == {i: i if i < 1000 else i - 1000 for i in range(1150)}
 
 
+def test_most_copies_of_a_text_are_near_and_some_are_not(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", 200)
+    rng = random.Random(7)
+    base = prose(rng, 200).split()
+    texts, changes = [], []
+    for i in range(500):
+        words = list(base)
+        changes.append(i % 5 + 1)
+        for slot in rng.sample(range(1, 38), changes[-1]):  # each changed word changes five runs
+            words[5 * slot] = f"new{rng.random()}".replace(".", "")
+        texts.append(" ".join(words))
+    found = near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()
+    # Two copies are linked if words in four places at most differ: one with four changes
+    # and one with a single change in one of these places, but none with five changes.
+    assert {r.doc_id: r.class_id for r in found} == {i: 0 if n <= 4 else i for i, n in enumerate(changes)}
+
+
 def test_near_duplicates_of_repeated_ids_and_no_rows(spark):
     docs = documents(spark, ["same text", "same text"]).union(documents(spark, ["same text", None], 1))
     docs = docs.union(spark.createDataFrame([(None, "same text", "x")], docs.schema))
@@ -95,6 +112,35 @@ def test_tiles_cover_reordered_passages():
     assert decontamination.greedy_tiles(item[:4], text) == []
 
 
+def test_tiles_equal_brute_force():
+    def brute_force(item: list[int], text: list[int], least: int) -> list[tuple[int, int, int]]:
+        free_a, free_b, tiles = [True] * len(item), [True] * len(text), []
+        while True:
+            found = [(0, 0, 0)]
+            for i in range(len(item)):
+                for j in range(len(text)):
+                    n = 0
+                    while max(i + n - len(item), j + n - len(text)) < 0 and item[i + n] == text[j + n] and free_a[i + n] and free_b[j + n]:
+                        n += 1
+                    found = [(i, j, n)] if n > found[0][2] else found + [(i, j, n)] * (n == found[0][2])
+            if found[0][2] < least:
+                return tiles
+            for i, j, n in found:
+                if all(free_a[i : i + n]) and all(free_b[j : j + n]):
+                    free_a[i : i + n] = free_b[j : j + n] = [False] * n
+                    tiles.append((i, j, n))
+
+    rng = random.Random(1)
+    for _ in range(100):
+        item, text = ([rng.randrange(3) for _ in range(rng.randrange(size))] for size in (25, 30))
+        assert decontamination.greedy_tiles(np.array(item, np.uint64), np.array(text, np.uint64), 3) == brute_force(item, text, 3)
+
+
+def test_a_word_repeated_very_often_is_one_tile():
+    index = decontamination.BenchmarkIndex(pa.array(["word " * 30_000, "other"]))
+    assert list(index.matches(pa.array([None, "word " * 90_000]), 0.5)) == [(1, 0, 30_000, [(0, 0, 30_000)])]
+
+
 def test_benchmark_matches(spark):
     rng = random.Random(5)
     items = [prose(rng, 40), prose(rng, 40), "too short", None]
@@ -137,6 +183,20 @@ def test_shared_passages(spark):
         assert texts[r.doc_id].encode()[r.start : r.start + r.size].decode() in passage
 
 
+def test_chunks_of_a_text_do_not_depend_on_its_neighbours():
+    rng = random.Random(2)
+    text = prose(rng, 60)
+
+    def chunks(texts: list[str | None], place: int) -> list[tuple]:
+        return [chunk[1:] for chunk in zip(*(part.tolist() for part in passages.chunks_of(pa.array(texts)))) if chunk[0] == place]
+
+    alone = chunks([text], 0)
+    assert len(alone) > 5
+    for _ in range(100):
+        before = "".join(rng.choice("abc ") for _ in range(rng.randrange(50)))
+        assert chunks([before, None, text, before], 2) == alone
+
+
 def test_backoff_scores(spark):
     texts = ["the cat sat", "the cat ran", "The dog", "", None, "the cat sat"]
     words = [re.findall(r"\w+", (t or "").lower()) for t in texts]
