@@ -109,8 +109,8 @@ def links_of(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps & 1) - (steps & 1), np.cumsum(steps >> 1) - (steps >> 1)
 
 
-def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values, pa.int32()))
+def _packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    return _joined(first * 4, pa.py_buffer(values.astype("<i4")), pa.large_binary())
 
 
 def _joined(first: np.ndarray, data: pa.Buffer, kind: pa.DataType) -> pa.Array:
@@ -147,8 +147,8 @@ def _groups_text(a: np.ndarray, b: np.ndarray, steps: np.ndarray, first: np.ndar
 def align_tokens(docs: DataFrame, pairs_file: str, pieces_file: str) -> DataFrame:
     """All columns of ``docs`` but text, with the aligned tokens of a byte-level BPE (A) and a sentencepiece model (B).
 
-    ``a_ids`` and ``b_ids`` are the token numbers (A also sees a space before the text, as B
-    puts one there), ``steps`` the walk along their links, and ``groups`` the least groups that end at
+    ``a_ids`` and ``b_ids`` are the token numbers, packed as 32-bit little-endian integers (A
+    also sees a space before the text, as B puts one there), ``steps`` the walk along their links, and ``groups`` the least groups that end at
     the same byte, as ``a1,a2|b1;a3|b2,b3``. Columns of these names are replaced. Texts
     that are null or empty, or that a tokenizer does not give back byte by byte, have no
     tokens. Both files are read where the job is submitted.
@@ -157,7 +157,7 @@ def align_tokens(docs: DataFrame, pairs_file: str, pieces_file: str) -> DataFram
         definitions = docs.sparkSession.sparkContext.broadcast((file.read(), model.read()))
     rest = docs.drop("a_ids", "b_ids", "steps", "groups")
     kept = [name for name in rest.columns if name != "text"]
-    kinds = {"a_ids": "array<int>", "b_ids": "array<int>", "steps": "binary", "groups": "string"}
+    kinds = {"a_ids": "binary", "b_ids": "binary", "steps": "binary", "groups": "string"}
     schema = rest.select(*[F.col(f"`{c}`") for c in kept], *[F.lit(None).cast(k).alias(c) for c, k in kinds.items()]).schema
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +177,7 @@ def align_tokens(docs: DataFrame, pairs_file: str, pieces_file: str) -> DataFram
             first = [np.cumsum([0, *(len(own[k]) for own in found)]) for k in (0, 1)]
             steps = walk(*(np.cumsum(size[own]).tolist() for size, own in zip(sizes, ids)))
             links = np.searchsorted(links_of(steps)[0], first[0])
-            columns = [_lists(own, at) for own, at in zip(ids, first)]
+            columns = [_packed(own, at) for own, at in zip(ids, first)]
             columns += [_joined(links, pa.py_buffer(steps), pa.large_binary()), _groups_text(*ids, steps, links)]
             yield pa.record_batch([*(part.column(c) for c in kept), *columns], [*kept, *kinds])
 
@@ -186,7 +186,7 @@ def align_tokens(docs: DataFrame, pairs_file: str, pieces_file: str) -> DataFram
 
 def _pairs_of(part: pa.RecordBatch) -> np.ndarray:
     """The pair of token numbers of every link in a batch, as one number."""
-    a, b = (part.column(c).flatten().to_numpy() for c in ("a_ids", "b_ids"))
+    a, b = (np.frombuffer(b"".join(part.column(c).to_pylist()), "<i4") for c in ("a_ids", "b_ids"))
     data = b"".join(part.column("steps").to_pylist())
     at_a, at_b = links_of(np.frombuffer(data, np.uint8))
     return a[at_a].astype(np.int64) * _SIDE + b[at_b]
@@ -263,8 +263,8 @@ def aligned_documents(spark: SparkSession, folder: str, tokenizer_folder: str |
     marks = F.length("groups") - F.length(F.translate("groups", ";", ""))
     counted = aligned.select(
         "*",
-        F.size("a_ids").cast("long").alias("n_a"),
-        F.size("b_ids").cast("long").alias("n_b"),
+        (F.octet_length("a_ids") / 4).cast("long").alias("n_a"),
+        (F.octet_length("b_ids") / 4).cast("long").alias("n_b"),
         # Each group but the last ends with a semicolon.
         F.when(F.col("groups") == "", 0).otherwise(marks + 1).cast("long").alias("n_groups"),
         groups.alias("groups_sha256"),
