@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
@@ -31,6 +32,8 @@ from ledgerflow.llm.tables import corpus_table
 from ledgerflow.llm.token_counts import PATTERN, byte_letters
 from ledgerflow.operators.work_tables import written
 
+#: Texts that are passed to a Python worker at once.
+BATCH_ROWS = 1000
 #: Steps of the walk: the next link has a new token of A, of B, or of both.
 NEXT_A, NEXT_B, NEXT_BOTH = 1, 2, 3
 #: Pairs of tokens whose counts every task holds.
@@ -39,6 +42,18 @@ FREQUENT_PAIRS = 1 << 20
 _SIDE = 1 << 31
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Tables written in this block pass few rows at once to Python, as each holds all tokens of a text."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class BytePairs:
     """The byte-level BPE tokenizer of a JSON definition; written-out special tokens are plain text."""
 
@@ -199,8 +214,9 @@ def with_link_scores(aligned: DataFrame) -> DataFrame:
     ``count_sum`` adds up the counts of a row's links; ``n_best`` is the number of its links whose count is the
     highest that their token of B has. Rows without tokens have zeros.
     """
-    rows = written(aligned.drop("groups").withColumn("__row", F.monotonically_increasing_id()), "alignments")
-    counts = written(key_counts(rows.select("a_ids", "b_ids", "steps"), "steps", _pairs_of), "token-pairs")
+    with _small_batches(aligned.sparkSession):
+        rows = written(aligned.drop("groups").withColumn("__row", F.monotonically_increasing_id()), "alignments")
+        counts = written(key_counts(rows.select("a_ids", "b_ids", "steps"), "steps", _pairs_of), "token-pairs")
     highest = counts.groupBy(F.expr(f"key % {_SIDE}").alias("key")).agg(F.max("n").alias("n"))
     least = frequency_bound(counts, FREQUENT_PAIRS)
     known = rows.sparkSession.sparkContext.broadcast((collected_counts(counts, least), collected_counts(highest, 1)))
@@ -230,7 +246,8 @@ def with_link_scores(aligned: DataFrame) -> DataFrame:
             highest = best[np.searchsorted(pieces, pairs[fresh] % _SIDE)]
             yield _score_batch(ids[row[fresh]], pairs[fresh], times, highest, np.zeros(len(fresh)), schema.names)
 
-    scores = written(rows.select("a_ids", "b_ids", "steps", "__row").mapInArrow(scored, schema), "link-scores")
+    with _small_batches(aligned.sparkSession):
+        scores = written(rows.select("a_ids", "b_ids", "steps", "__row").mapInArrow(scored, schema), "link-scores")
     # Of a rare pair, n_links says how often the row holds it, and n_best the highest count of its token of B.
     rare = scores.where("__pair is not null").join(counts.where(F.col("n") < least), F.col("__pair") == F.col("key"))
     rare = rare.select(
