@@ -5,9 +5,10 @@ log(count of the pair / count of its first word); any other backs off to log(0.4
 of its second word / all words), as a pair seen once is known from the scored document
 alone. A document's score is the mean over its words.
 
-The pair counts stay a table, partitioned by pair, which the documents' pairs are joined
-to. The most frequent pairs, of bounded number, are sent to the tasks instead and never
-shuffled for each document, so no common pair can burden one task.
+The counts of words and of pairs stay tables, partitioned by key, which the documents'
+words and pairs are joined to. The most frequent ones, of bounded number, are sent to the
+tasks instead and never shuffled for each document, so no common key can burden one task.
+How many are sent changes no score.
 """
 
 from __future__ import annotations
@@ -21,55 +22,57 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import slices, words_of
-from ledgerflow.llm.key_counts import collected_counts, frequency_bound, key_counts
+from ledgerflow.llm.arrays import BASE, Words, mix, slices, words_of
+from ledgerflow.llm.hot_keys import join_by_frequency
+from ledgerflow.llm.key_counts import collected_counts, frequency_bound, key_counts, places_of
 from ledgerflow.llm.tables import corpus_table
 from ledgerflow.operators.work_tables import written
 
 BACKOFF = 0.4
 SEEN = 2
-#: Words with a number of their own, the most frequent ones; all others share number 0.
-VOCABULARY = 1 << 18
+#: Words whose counts every task holds.
+FREQUENT_WORDS = 1 << 18
 #: Pairs whose scores every task holds.
 FREQUENT_PAIRS = 1 << 20
 
 
 @dataclass
 class Vocabulary:
-    """Word hashes in ascending order; word i has the number i + 1 and counts[i + 1] occurrences."""
+    """The frequent words: their hashes in ascending order, their counts, and the count of all words.
+
+    Word i has the number i + 1; all other words have the number 0.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
+    total: int
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at + 1, 0)
-
-    def backoff(self, words: np.ndarray) -> np.ndarray:
-        return np.log(np.maximum(self.counts[words], 1) / max(self.counts.sum(), 1))
+        at, found = places_of(hashes, self.hashes)
+        return np.where(found, at + 1, 0)
+
+    def usual(self, numbers: np.ndarray) -> np.ndarray:
+        """The logarithm of each word's share of all words; 0 for words without a number."""
+        return np.concatenate([[0.0], np.log(self.counts / self.total)])[numbers]
+
+    def pairs_of(self, words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The key of each pair of neighbours in a text, and the place of its first word.
+
+        Pairs of numbered words have keys from 0 on, made of the two numbers. Those of all other
+        pairs are negative hashes.
+        """
+        text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+        at = np.flatnonzero(text[1:] == text[:-1])
+        keys = numbers[at] * (len(self.hashes) + 1) + numbers[at + 1]
+        rare = np.flatnonzero((numbers[at] == 0) | (numbers[at + 1] == 0))
+        hashes = mix(words.hashes[at[rare]] * np.uint64(BASE) + words.hashes[at[rare] + 1])
+        keys[rare] = (hashes | np.uint64(1 << 63)).view(np.int64)
+        return keys, at
 
     def pair_gain(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """What a seen pair scores above backing off."""
-        first, second = pairs // (VOCABULARY + 1), pairs % (VOCABULARY + 1)
-        return np.log(counts / np.maximum(self.counts[first], 1)) - self.backoff(second) - np.log(BACKOFF)
-
-
-def build_vocabulary(texts: DataFrame) -> Vocabulary:
-    counts = written(key_counts(texts.select("text"), "text", lambda part: words_of(part.column("text")).hashes.view(np.int64)), "words")
-    hashes, own = collected_counts(counts, frequency_bound(counts, VOCABULARY))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return Vocabulary(hashes, np.concatenate([[total - own.sum()], own]))
-
-
-def _pairs_of(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs of all texts, the text of each, the word numbers and each text's first word."""
-    words = words_of(texts)
-    numbers = vocabulary.numbers(words.hashes.view(np.int64))
-    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    inner = np.flatnonzero(text[1:] == text[:-1])
-    return numbers[inner] * (VOCABULARY + 1) + numbers[inner + 1], text[inner], numbers, words.first
+        """What a seen pair of numbered words scores above backing off."""
+        first, second = np.divmod(pairs, len(self.hashes) + 1)
+        return np.log(counts / self.total / BACKOFF) - self.usual(first) - self.usual(second)
 
 
 def backoff_scores(docs: DataFrame) -> DataFrame:
@@ -80,60 +83,89 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    words = spark.sparkContext.broadcast(build_vocabulary(docs))
-    counts = key_counts(docs.select("text"), "text", lambda part: _pairs_of(part.column("text"), words.value)[0]).where(F.col("n") >= SEEN)
-    counts = written(counts, "pairs")
-    least = frequency_bound(counts, FREQUENT_PAIRS)
-    pairs, often = collected_counts(counts, least)
-    frequent = spark.sparkContext.broadcast((pairs, words.value.pair_gain(pairs, often).astype(np.float32)))
+    counts = written(key_counts(docs.select("text"), "text", lambda part: words_of(part.column("text")).hashes.view(np.int64)), "words")
+    total = max(counts.agg(F.sum("n")).first()[0] or 0, 1)
+    words = spark.sparkContext.broadcast(Vocabulary(*collected_counts(counts, frequency_bound(counts, FREQUENT_WORDS)), total))
+
+    def keys_of(part: pa.RecordBatch) -> np.ndarray:
+        found = words_of(part.column("text"))
+        return words.value.pairs_of(found, words.value.numbers(found.hashes.view(np.int64)))[0]
+
+    pairs = written(key_counts(docs.select("text"), "text", keys_of).where(F.col("n") >= SEEN), "pairs")
+    numbered = pairs.where("key >= 0")
+    least = frequency_bound(numbered, FREQUENT_PAIRS)
+    known, often = collected_counts(numbered, least)
+    frequent = spark.sparkContext.broadcast((known, words.value.pair_gain(known, often).astype(np.float32)))
     kind = dict(docs.dtypes)["doc_id"]
-    scored = docs.mapInArrow(_scorer(words, frequent), f"doc_id {kind}, pair long, words long, score double")
+    scored = docs.mapInArrow(_scorer(words, frequent), f"doc_id {kind}, pair long, first long, second long, n long, score double")
     scored = written(scored, "scores")
 
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            gain = words.value.pair_gain(part.column("key").to_numpy(), part.column("n").to_numpy())
+            key, n = part.column("key").to_numpy(), part.column("n").to_numpy()
+            rare = key < 0  # what their words score is looked up afterwards
+            gain = np.log(n / words.value.total / BACKOFF)
+            gain[~rare] = words.value.pair_gain(key[~rare], n[~rare])
             yield pa.record_batch([part.column("key"), pa.array(gain)], ["pair", "gain"])
 
-    rest = counts.where(F.col("n") < least).mapInArrow(gains, "pair long, gain double")
-    joined = scored.where("pair is not null").select("doc_id", "pair", F.col("words").alias("times")).join(rest, "pair")
-    joined = joined.select("doc_id", F.lit(0).cast("long").alias("words"), (F.col("times") * F.col("gain")).alias("score"))
-    sums = scored.where("pair is null").select("doc_id", "words", "score").union(joined).groupBy("doc_id")
+    rest = pairs.where((F.col("key") < 0) | (F.col("n") < least)).mapInArrow(gains, "pair long, gain double")
+    seen = scored.where("pair is not null").drop("score").join(rest, "pair")
+    seen = written(seen.select("doc_id", "first", "second", "n", (F.col("n") * F.col("gain")).alias("score")), "seen-pairs")
+    single = scored.where("pair is null and first is not null").select("doc_id", F.col("first").alias("key"), "n")
+    for word in ("first", "second"):
+        single = single.union(seen.where("first is not null").select("doc_id", word, -F.col("n")))
+    usual = counts.select("key", F.log(F.col("n") / total).alias("usual"), F.col("n").alias("rows"))
+    single = join_by_frequency(single, usual, "key", "rows").select("doc_id", (F.col("n") * F.col("usual")).alias("score"))
+    sums = scored.where("pair is null and first is null").select("doc_id", F.col("n").alias("words"), "score")
+    sums = sums.unionByName(seen.select("doc_id", "score").union(single), allowMissingColumns=True).groupBy("doc_id")
     sums = sums.agg(F.sum("words").alias("words"), F.sum("score").alias("score"))
     return sums.withColumn("score", F.try_divide("score", "words"))
 
 
+def _times(text: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct key of a text, and how often the text has that key."""
+    order = np.lexsort((keys, text))
+    fresh = np.flatnonzero((np.diff(keys[order], prepend=-1) != 0) | (np.diff(text[order], prepend=-1) != 0))
+    return order[fresh], np.diff(np.append(fresh, len(keys)))
+
+
 def _scorer(words: Broadcast, frequent: Broadcast):
-    """Rows without a pair hold what is known of a text at once; the others are pairs to look up."""
+    """Rows without a pair and first word hold the number of words of a text and what is known of its score.
+
+    The others are to be looked up: pairs, with the hashes of both words unless these are
+    numbered, and single words without a number, as ``first``. There, ``n`` says how often
+    the text has them.
+    """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, (known, gain) = words.value, frequent.value
         for part in slices(batches, "text"):
-            pairs, text, numbers, first = _pairs_of(part.column("text"), vocabulary)
-            size = part.num_rows
-            sums = np.bincount(np.repeat(np.arange(size), np.diff(first)), vocabulary.backoff(numbers), size).astype(float)
-            sums += np.log(BACKOFF) * np.maximum(np.diff(first) - 1, 0)
-            at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
-            found = known[at] == pairs if len(known) else np.zeros(len(pairs), bool)
-            sums += np.bincount(text[found], gain[at[found]], size)
-            order = np.lexsort((pairs[~found], text[~found]))
-            left, own = pairs[~found][order], text[~found][order]
-            fresh = np.flatnonzero((np.diff(left, prepend=-1) != 0) | (np.diff(own, prepend=-1) != 0))
-            times = np.diff([*fresh, len(left)]) if len(fresh) else fresh
-            ids = part.column("doc_id")
-            whole = [ids, pa.nulls(size, pa.int64()), pa.array(np.diff(first), pa.int64()), pa.array(sums)]
-            single = [
-                ids.take(pa.array(own[fresh])),
-                pa.array(left[fresh], pa.int64()),
-                pa.array(times, pa.int64()),
-                pa.nulls(len(fresh), pa.float64()),
-            ]
-            for columns in (whole, single):
-                yield pa.record_batch(columns, ["doc_id", "pair", "words", "score"])
+            found = words_of(part.column("text"))
+            hashes, size = found.hashes.view(np.int64), np.diff(found.first)
+            numbers, text = vocabulary.numbers(hashes), np.repeat(np.arange(len(size)), size)
+            pairs, at = vocabulary.pairs_of(found, numbers)
+            sums = np.bincount(text, vocabulary.usual(numbers), len(size)) + np.log(BACKOFF) * np.maximum(size - 1, 0)
+            place, hit = places_of(pairs, known)
+            sums += np.bincount(text[at[hit]], gain[place[hit]], len(size))
+            yield _rows(part.column("doc_id"), n=size, score=sums)
+            pairs, at = pairs[~hit], at[~hit]
+            one, times = _times(text[at], pairs)
+            pairs, at = pairs[one], at[one]
+            own = {name: pa.array(hashes[at + k], mask=pairs >= 0) for k, name in enumerate(("first", "second"))}
+            yield _rows(part.column("doc_id").take(pa.array(text[at])), pair=pairs, n=times, **own)
+            rare = np.flatnonzero(numbers == 0)
+            one, times = _times(text[rare], hashes[rare])
+            yield _rows(part.column("doc_id").take(pa.array(text[rare[one]])), first=hashes[rare[one]], n=times)
 
     return scored
 
 
+def _rows(ids: pa.Array, **columns) -> pa.RecordBatch:
+    kinds = {"pair": pa.int64(), "first": pa.int64(), "second": pa.int64(), "n": pa.int64(), "score": pa.float64()}
+    filled = [pa.array(columns[c], kind) if c in columns else pa.nulls(len(ids), kind) for c, kind in kinds.items()]
+    return pa.record_batch([ids, *filled], ["doc_id", *kinds])
+
+
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How usual the wording of every document is, by the corpus's own language model."""
     return backoff_scores(corpus_table(spark, folder, "documents"))

@@ -212,12 +212,15 @@ def test_backoff_scores(spark):
         assert found[i][1] == (pytest.approx(score / len(own), abs=1e-6) if own else None)
 
 
-def test_backoff_scores_of_pairs_that_stay_a_table(spark, monkeypatch):
-    texts = ["the cat sat on the mat", "the cat sat", "a dog sat on the mat", "a dog"]
+@pytest.mark.parametrize("words, pairs", [(1, 1 << 20), (3, 1), (1 << 18, 1)])
+def test_backoff_scores_do_not_depend_on_what_tasks_hold(spark, monkeypatch, words, pairs):
+    texts = ["the cat sat on the mat the cat", "the cat sat", "a dog sat on the mat", "a dog", None, "", "rare words"]
     whole = sorted(language_model.backoff_scores(documents(spark, texts)).collect())
-    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 1)
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", words)
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", pairs)
     joined = sorted(language_model.backoff_scores(documents(spark, texts)).collect())
-    assert [r.score for r in joined] == pytest.approx([r.score for r in whole], abs=1e-6)
+    assert [tuple(r)[:2] for r in joined] == [tuple(r)[:2] for r in whole]
+    assert [r.score for r in joined] == [s if s is None else pytest.approx(s, abs=1e-6) for s in (r.score for r in whole)]
 
 
 def test_token_counts_equal_the_library():
