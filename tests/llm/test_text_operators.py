@@ -248,7 +248,28 @@ def test_page_rules_and_words(spark):
     assert found[3][:3] == ("net", "", None) and found[4][:3] == found[5][:3] == ("", "", None)
     assert found[6][2:] == ("org/fr/", "allow")
     assert found[7][3] == "block" and found[9][3] == "allow"
-    assert url_filter.Segmenter({"green": 5, "garden": 5, "a": 9}).cut("greengarden") == ["green", "garden"]
+
+
+def test_names_are_cut_into_the_likeliest_words(spark):
+    counts = {"green": 5, "garden": 5, "gar": 1, "den": 1, "a": 900, "b": 30, "ab": 2, "c" * 30: 1}
+    names = ["greengarden", "cheapcasino", "abab", "c" * 30, "x", "torrent"]
+    words = spark.createDataFrame(list(counts.items()), "word string, n long")
+    found = url_filter.segmented(spark.createDataFrame([(n,) for n in names], "name string"), words)
+    found = {row["name"]: row["words"] for row in found.collect()}
+    assert found["greengarden"] == ["green", "garden"] and found["c" * 30] == ["c" * 30]
+    assert found["torrent"] == ["torrent"] and found["cheapcasino"][-1] == "casino"
+    counts |= {word: 1 for word in url_filter.BLOCKED_WORDS}
+    total = sum(counts.values())
+
+    def score(word):
+        return log(counts[word] / total) if word in counts else log(10 / total) - len(word) * log(10)
+
+    def every_cut(name):
+        return [[name]] + [[name[:i], *rest] for i in range(1, len(name)) for rest in every_cut(name[i:])]
+
+    for name in ("greengarden", "abab", "x", "torrent", "cheapcasino"):
+        best = max(sum(map(score, words)) for words in every_cut(name))
+        assert "".join(found[name]) == name and sum(map(score, found[name])) == pytest.approx(best)
 
 
 def test_keys_are_the_least_runs_in_text_order():
