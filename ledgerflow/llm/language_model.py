@@ -102,22 +102,22 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
 
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            key, n = part.column("key").to_numpy(), part.column("n").to_numpy()
-            rare = key < 0  # what their words score is looked up afterwards
-            gain = np.log(n / words.value.total / BACKOFF)
-            gain[~rare] = words.value.pair_gain(key[~rare], n[~rare])
+            gain = words.value.pair_gain(part.column("key").to_numpy(), part.column("n").to_numpy())
             yield pa.record_batch([part.column("key"), pa.array(gain)], ["pair", "gain"])
 
-    rest = pairs.where((F.col("key") < 0) | (F.col("n") < least)).mapInArrow(gains, "pair long, gain double")
-    seen = scored.where("pair is not null").drop("score").join(rest, "pair")
+    rest = numbered.where(F.col("n") < least).mapInArrow(gains, "pair long, gain double")
+    joined = scored.where("pair >= 0").select("doc_id", "pair", "n").join(rest, "pair").select("doc_id", (F.col("n") * F.col("gain")).alias("score"))
+    # What the words of the other pairs score alone is looked up together with the single words.
+    rare = pairs.where("key < 0").select(F.col("key").alias("pair"), F.log(F.col("n") / total / BACKOFF).alias("gain"))
+    seen = scored.where("pair < 0").drop("score").join(rare, "pair")
     seen = written(seen.select("doc_id", "first", "second", "n", (F.col("n") * F.col("gain")).alias("score")), "seen-pairs")
     single = scored.where("pair is null and first is not null").select("doc_id", F.col("first").alias("key"), "n")
     for word in ("first", "second"):
-        single = single.union(seen.where("first is not null").select("doc_id", word, -F.col("n")))
+        single = single.union(seen.select("doc_id", word, -F.col("n")))
     usual = counts.select("key", F.log(F.col("n") / total).alias("usual"), F.col("n").alias("rows"))
     single = join_by_frequency(single, usual, "key", "rows").select("doc_id", (F.col("n") * F.col("usual")).alias("score"))
     sums = scored.where("pair is null and first is null").select("doc_id", F.col("n").alias("words"), "score")
-    sums = sums.unionByName(seen.select("doc_id", "score").union(single), allowMissingColumns=True).groupBy("doc_id")
+    sums = sums.unionByName(joined.union(seen.select("doc_id", "score")).union(single), allowMissingColumns=True).groupBy("doc_id")
     sums = sums.agg(F.sum("words").alias("words"), F.sum("score").alias("score"))
     return sums.withColumn("score", F.try_divide("score", "words"))
 
