@@ -114,7 +114,7 @@ def segmented(names: DataFrame, words: DataFrame) -> DataFrame:
     The words of ``BLOCKED_WORDS`` are known even if no page has them.
     """
     listed = names.sparkSession.createDataFrame([(word, 1) for word in BLOCKED_WORDS], "word string, n long")
-    words = words.union(listed).groupBy("word").agg(F.sum("n").alias("n"))
+    words = written(words.union(listed).groupBy("word").agg(F.sum("n").alias("n")), "page-words")
     total = words.agg(F.sum("n")).first()[0]
     pieces = written(names.select("name").mapInArrow(_pieces, "name string, word string"), "name-pieces")
     known = written(pieces.groupBy("word").agg(F.count("*").alias("rows")).join(words, "word"), "known-pieces")
