@@ -143,6 +143,29 @@ def test_catch_up_never_splits_a_key(spark, landing, tmp_path):
     assert os.path.isdir(job.destination.rows_path)
 
 
+def test_catch_up_starts_no_jobs_for_each_run(spark, landing, tmp_path, monkeypatch):
+    job = _job(spark, landing, tmp_path)
+    job.init_state(None)
+    calls = []
+
+    def grouped(real):
+        def call(*args):
+            calls.append(args)
+            spark.sparkContext.setJobGroup("one-run", "")
+            try:
+                return real(*args)
+            finally:
+                spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+        return call
+
+    for step in ("deliver_rows", "commit"):
+        monkeypatch.setattr(job, step, grouped(getattr(job, step)))
+    catch_up_in_batches(job, str(tmp_path / "staging"), SALES_FEED, 1)
+    assert len(calls) == 8  # four runs, each delivered and committed
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("one-run")
+
+
 @pytest.mark.parametrize("stop", ["deliver_rows", "commit"])
 def test_stopped_catch_up_goes_on_with_the_next_run(spark, landing, tmp_path, monkeypatch, stop):
     whole = _job(spark, landing, tmp_path)
