@@ -14,9 +14,10 @@ of them. First every text of a part is compared with the leader; where classes a
 those outside the largest one are compared with a few more leaders.
 
 Then the texts outside the largest class of a part are compared with all others of the part.
-A part of more than ``PART_TEXTS`` texts, such as that of a common template, is first
-split by further keys, again and again; one that these do not make easier to compare is
-compared in blocks.
+Parts of more than ``PART_TEXTS`` texts, such as that of a common template, are first dealt
+anew by the rarest runs of their texts, of which linked texts share at least one. Where that
+does not save comparisons, or a run is in too many texts, the part is compared in blocks, each
+with each. Neither loses a pair.
 
 Texts are only read for pairs whose small sketches of ``BINS`` minima agree well enough.
 A pair at the similarity limit fails that check about once in 500,000 cases.
@@ -25,7 +26,6 @@ A pair at the similarity limit fails that check about once in 500,000 cases.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -43,13 +43,9 @@ SAMPLES = 16
 PICKS = 3
 #: Further leaders of each part whose texts are not all in one class.
 LEADERS = 3
-#: Texts that are compared wholly at once. Larger parts of a key are split by ``SPLITS`` further
-#: keys each, chosen from ``FURTHER`` new ones; a pair at the similarity limit that shares only
-#: such keys is then lost about once in 25,000 cases.
+#: Texts that are compared wholly at once. Larger parts are dealt by rare runs or compared in blocks.
 PART_TEXTS = 1000
-SPLITS = 4
-FURTHER = 32
-#: The share of comparisons that a split may leave; otherwise parts are compared in blocks.
+#: The share of comparisons that dealing by rare runs may leave; otherwise parts are compared in blocks.
 WORTH = 0.7
 #: Different runs whose texts are looked up at once when a part is compared.
 _RUNS_AT_ONCE = 4096
@@ -287,33 +283,53 @@ def _sized(rows: DataFrame) -> DataFrame:
     return rows.join(parts, "part")
 
 
-def _further_keys(texts: DataFrame, level: int) -> DataFrame:
-    salts = mix(np.arange(1, FURTHER + 1, dtype=np.uint64) + np.uint64(SAMPLES + level * FURTHER))
+def _rare_runs(texts: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """(id, run) with the rarest runs of each text, so many that linked texts have one of them in common.
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A linked text lacks at most a fifth of the other's runs. So of that many runs and one more, the
+    first in an order that holds for all texts, it has at least one, and the first of those they
+    share is among the first of both. Runs of a single text count, but nobody shares them.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            keys = pa.array(list(order_keys(*labelled_runs(part.column("text")), salts)), pa.list_(pa.int64()))
-            yield pa.record_batch([part.column("id"), keys], ["id", "keys"])
+            runs, first = labelled_runs(part.column("text"))
+            size = np.diff(first)
+            ids = part.column("id").take(pa.array(np.repeat(np.arange(len(size)), size)))
+            yield pa.record_batch([ids, pa.array(np.repeat(size, size)), pa.array(runs.view(np.int64))], ["id", "size", "run"])
+
+    runs = texts.select("id", "text").mapInArrow(listed, f"id {dict(texts.dtypes)['id']}, size long, run long")
+    runs = write(runs, "runs")
+    shared = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    shared = runs.join(shared, "run").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("runs"))
+    # The small addition keeps rounding from taking a run too few.
+    needed = F.floor(F.col("size") * (1 - SIMILARITY) + 0.001) + 1 - (F.col("size") - F.size("runs"))
+    return shared.select("id", F.explode(F.slice("runs", F.lit(1), F.greatest(needed, F.lit(0)).cast("int"))).alias("run")).select("id", "run.run")
 
-    return texts.select("id", "text").mapInArrow(keyed, f"id {dict(texts.dtypes)['id']}, keys array<long>")
+
+def _comparisons(rows: DataFrame) -> float:
+    return rows.agg(F.sum(F.col("n").cast("double"))).first()[0] or 0
 
 
 def _small_parts(rows: DataFrame, texts: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """``rows`` (part, id, class) dealt into parts of about ``PART_TEXTS`` texts at most."""
+    """``rows`` (part, id, class) dealt into parts of about ``PART_TEXTS`` texts at most.
+
+    Any two texts of a part that differ in class and may be linked share one of the new parts.
+    """
     columns, rows = rows.columns, write(_sized(rows), "parts")
-    small = rows.where(F.col("n") <= PART_TEXTS).select(columns)
-    for level in count():
-        large = rows.where(F.col("n") > PART_TEXTS)
-        before = large.agg(F.sum(F.col("n").cast("double"))).first()[0]
-        if not before:
-            return small
-        keys = _further_keys(texts.join(large.select("id").distinct(), "id", "left_semi"), level)
-        split = large.select(columns).join(write(keys, "keys"), "id").withColumn("split", F.explode(F.sequence(F.lit(1), F.lit(SPLITS))))
-        chosen = F.get("keys", F.pmod(F.xxhash64("part", "split"), F.lit(FURTHER)).cast("int"))
-        rows = write(_sized(split.select(F.xxhash64("part", "split", chosen).alias("part"), "id", "class")), "parts")
-        if (rows.agg(F.sum(F.col("n").cast("double"))).first()[0] or 0) >= WORTH * before:
-            break
-        small = small.union(rows.where(F.col("n") <= PART_TEXTS).select(columns))
+    small, large = (rows.where(F.col("n") <= PART_TEXTS).select(columns), rows.where(F.col("n") > PART_TEXTS))
+    before = _comparisons(large)
+    if not before:
+        return small
+    members = large.select("id", "class").distinct()
+    rare = _rare_runs(texts.join(members, "id", "left_semi"), write)
+    dealt = write(members.join(rare, "id").select(F.col("run").alias("part"), "id", "class"), "dealt")
+    # Runs of the same texts need one part only.
+    same = dealt.groupBy("part").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids")).where("n > 1")
+    dealt = write(_sized(dealt.join(same.groupBy("n", "ids").agg(F.min("part").alias("part")).select("part"), "part", "left_semi")), "parts")
+    if _comparisons(dealt) < WORTH * before:
+        small = small.union(dealt.where(F.col("n") <= PART_TEXTS).select(columns))
+        large = dealt.where(F.col("n") > PART_TEXTS)
     # Each block of texts outside the largest class meets each block of the part.
     blocks, few = (F.ceil(F.col(n) * 2 / PART_TEXTS).cast("int") for n in ("n", "few"))
     place, all_of = F.xxhash64("id"), lambda size: F.sequence(F.lit(0), size - 1)

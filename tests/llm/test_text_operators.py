@@ -11,6 +11,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import decontamination, language_model, near_duplicates, passages, quality, token_counts, url_filter
 
@@ -89,6 +90,28 @@ def test_most_copies_of_a_text_are_near_and_some_are_not(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in found} == {i: 0 if n <= 4 else i for i, n in enumerate(changes)}
 
 
+def test_large_parts_lose_no_pair_at_the_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", 20)
+    rng = random.Random(9)
+    texts = []
+    for _ in range(1500):  # pairs with 10 words and 6 runs, or 9 words and 5 runs, of which 5 are the same
+        words = [f"w{rng.random()}".replace(".", "") for _ in range(10)]
+        texts += [" ".join(words), " ".join(words[:9])]
+    docs = documents(spark, texts).select(F.col("doc_id").alias("id"), "text")
+    rows = docs.select(F.lit(1).cast("long").alias("part"), "id", F.col("id").alias("class"))
+    made = iter(range(100))
+
+    def write(table, name):
+        path = str(tmp_path / f"{name}-{next(made)}")
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    parts = near_duplicates._small_parts(rows, docs, write)
+    sizes = parts.groupBy("part").agg(F.count("*").alias("n"), F.sort_array(F.collect_list("id")).alias("ids"))
+    together = {tuple(r.ids) for r in sizes.collect()}
+    assert together == {(i, i + 1) for i in range(0, 3000, 2)}
+
+
 def test_near_duplicates_of_repeated_ids_and_no_rows(spark):
     docs = documents(spark, ["same text", "same text"]).union(documents(spark, ["same text", None], 1))
     docs = docs.union(spark.createDataFrame([(None, "same text", "x")], docs.schema))
