@@ -196,6 +196,24 @@ def test_quality_without_labels_and_with_odd_texts(spark):
     assert [r.score for r in scored] == ["mine"] * 4 and all(r.quality_score >= quality.CUT for r in scored)
 
 
+def test_quality_learns_from_every_label(spark):
+    docs = spark.range(20_300).withColumnRenamed("id", "doc_id")
+    last = {r.doc_id for r in docs.orderBy(F.xxhash64("doc_id").desc()).limit(300).collect()}
+    texts = ["$$ !! 12 || 7" if i in last else "a calm and plain line" for i in range(20_300)]
+    labels = spark.createDataFrame([(i, int(i not in last)) for i in range(20_300)], "doc_id long, quality int")
+    docs = documents(spark, texts)
+    scored = quality.score_quality(docs, quality.train_quality(docs, labels)).collect()
+    assert {r.doc_id for r in scored if r.quality_score < quality.CUT} == last
+
+
+def test_quality_blocks_hold_every_row_and_both_kinds(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK_ROWS", 10)
+    rows = [(i >= 3, [float(i)]) for i in range(95)]
+    blocks = quality._blocks(spark.createDataFrame(rows, "good boolean, features array<double>"), 3, 92).collect()
+    assert len(blocks) == 10 and all(len(set(b.good)) == 2 and len(b.good) <= 11 for b in blocks)
+    assert {x for b in blocks for (x,) in b.features} == set(map(float, range(95)))
+
+
 def test_shared_passages(spark):
     rng = random.Random(8)
     passage = prose(rng, 55)
