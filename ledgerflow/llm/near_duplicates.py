@@ -323,10 +323,12 @@ def _small_parts(rows: DataFrame, texts: DataFrame, write: Callable[[DataFrame,
         return small
     members = large.select("id", "class").distinct()
     rare = _rare_runs(texts.join(members, "id", "left_semi"), write)
-    dealt = write(members.join(rare, "id").select(F.col("run").alias("part"), "id", "class"), "dealt")
+    # A text whose row is repeated counts once, as the hashes of its copies would cancel out below.
+    dealt = write(members.join(rare, "id").select(F.col("run").alias("part"), "id", "class").distinct(), "dealt")
     # Runs of the same texts need one part only.
-    same = dealt.groupBy("part").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids")).where("n > 1")
-    dealt = write(_sized(dealt.join(same.groupBy("n", "ids").agg(F.min("part").alias("part")).select("part"), "part", "left_semi")), "parts")
+    marks = F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"), F.min("id").alias("low"), F.max("id").alias("high")
+    same = dealt.groupBy("part").agg(*marks).where("n > 1").groupBy("n", "ids", "low", "high").agg(F.min("part").alias("part"))
+    dealt = write(_sized(dealt.join(same.select("part"), "part", "left_semi")), "parts")
     if _comparisons(dealt) < WORTH * before:
         small = small.union(dealt.where(F.col("n") <= PART_TEXTS).select(columns))
         large = dealt.where(F.col("n") > PART_TEXTS)

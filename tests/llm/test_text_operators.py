@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -98,18 +99,34 @@ def test_large_parts_lose_no_pair_at_the_limit(spark, tmp_path, monkeypatch):
         words = [f"w{rng.random()}".replace(".", "") for _ in range(10)]
         texts += [" ".join(words), " ".join(words[:9])]
     docs = documents(spark, texts).select(F.col("doc_id").alias("id"), "text")
-    rows = docs.select(F.lit(1).cast("long").alias("part"), "id", F.col("id").alias("class"))
+    assert small_parts(docs, tmp_path) == {(i, i + 1) for i in range(0, 3000, 2)}
+
+
+def test_large_parts_lose_no_pair_of_repeated_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", 20)
+    rng = random.Random(9)
+    texts = []
+    for _ in range(50):  # the middle text of each three is linked with both others, by different runs
+        words = [f"w{rng.random()}".replace(".", "") for _ in range(10)]
+        texts += [" ".join(words[:9]), " ".join(words), " ".join(words[1:])]
+    docs = documents(spark, texts).select(F.col("doc_id").alias("id"), "text")
+    together = small_parts(docs.union(docs.where("id % 3 != 1")), tmp_path)
+    pairs = {pair for ids in together for pair in itertools.combinations(ids, 2)}
+    assert pairs >= {(i, i + 1) for i in range(150) if i % 3 < 2}
+
+
+def small_parts(docs, folder) -> set[tuple[int, ...]]:
+    """The ids of each part into which one part with all documents is dealt."""
+    rows = docs.select(F.lit(1).cast("long").alias("part"), "id", F.col("id").alias("class")).distinct()
     made = iter(range(100))
 
     def write(table, name):
-        path = str(tmp_path / f"{name}-{next(made)}")
+        path = str(folder / f"{name}-{next(made)}")
         table.write.parquet(path)
-        return spark.read.parquet(path)
+        return docs.sparkSession.read.parquet(path)
 
     parts = near_duplicates._small_parts(rows, docs, write)
-    sizes = parts.groupBy("part").agg(F.count("*").alias("n"), F.sort_array(F.collect_list("id")).alias("ids"))
-    together = {tuple(r.ids) for r in sizes.collect()}
-    assert together == {(i, i + 1) for i in range(0, 3000, 2)}
+    return {tuple(r.ids) for r in parts.groupBy("part").agg(F.sort_array(F.collect_list("id")).alias("ids")).collect()}
 
 
 def test_near_duplicates_of_repeated_ids_and_no_rows(spark):
