@@ -1,9 +1,8 @@
 """Align the tokens of two tokenizers over the same texts.
 
-Both tokenizers cut the same bytes, so each token has an end offset. Mostly one token of A
-matches one of B, and the two arrays of ends then agree at a fixed index shift. Such
-stretches are jumped over by probes of doubling length; where the ends part, tokens are
-passed singly until both sides end at the same byte again, which gives the new shift.
+Both tokenizers cut the same bytes, so each token has an end offset, and two tokens overlap
+between any two neighbouring ends of either side. All ends of a slice of texts are marked on
+its bytes at once.
 
 The result is a walk along all overlapping pairs of tokens (links): one step for each link,
 which says on which side the next link has a new token. ``with_link_scores`` compares every
@@ -38,6 +37,8 @@ BATCH_ROWS = 1000
 NEXT_A, NEXT_B, NEXT_BOTH = 1, 2, 3
 #: Pairs of tokens whose counts every task holds.
 FREQUENT_PAIRS = 1 << 20
+#: What follows a token in the text of groups: another of its side, the first of B, the next group, or nothing.
+_SIGNS = (",", "|", ";", "")
 #: Token numbers of B stay below this.
 _SIDE = 1 << 31
 
@@ -88,35 +89,15 @@ class Pieces:
         return self.model.encode(text, num_threads=1)
 
 
-def walk(a: list[int], b: list[int]) -> np.ndarray:
+def walk(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The steps along all links between tokens that end at ``a`` and at ``b``, in ascending order.
 
-    Both lists end at the same offset.
+    Both end at the same offset. A link ends where either of its tokens does, and there the next begins.
     """
-    steps = bytearray()
-    i = j = 0
-    while i < len(a):
-        size, grow, run = 1, True, i
-        while size and run < len(a):
-            if a[run : run + size] == b[run - i + j : run - i + j + size]:
-                run += size
-            else:
-                grow = False
-            size = size * 2 if grow else size // 2
-        run = min(run, len(a))
-        steps += b"\x03" * (run - i)
-        i, j = run, run - i + j
-        if i < len(a):
-            while a[i] != b[j]:
-                if a[i] < b[j]:
-                    steps.append(NEXT_A)
-                    i += 1
-                else:
-                    steps.append(NEXT_B)
-                    j += 1
-            steps.append(NEXT_BOTH)
-            i, j = i + 1, j + 1
-    return np.frombuffer(steps, np.uint8)
+    marks = np.zeros(a[-1] + 1 if len(a) else 0, np.uint8)
+    marks[a] = NEXT_A
+    marks[b] |= NEXT_B
+    return marks[marks > 0]
 
 
 def links_of(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +115,25 @@ def _joined(first: np.ndarray, data: pa.Buffer, kind: pa.DataType) -> pa.Array:
     )
 
 
-def _groups_text(a: np.ndarray, b: np.ndarray, steps: np.ndarray, first: np.ndarray) -> pa.Array:
+def _tokens_of(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The token numbers of all texts in a row, and the place at which each text begins (and the end)."""
+    return np.fromiter(chain.from_iterable(texts), np.int32), np.cumsum([0, *map(len, texts)])
+
+
+def _gives_back(tokens: pa.Array, ids: np.ndarray, first: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """Whether the bytes of its tokens make up each text."""
+    _, offsets, data = tokens.take(pa.array(ids)).buffers()
+    joined = data.to_pybytes() if data is not None else b""
+    bounds = np.frombuffer(offsets, np.int64)[first].tolist()
+    return np.array([joined[i:j] == text for i, j, text in zip(bounds, bounds[1:], texts)], bool)
+
+
+def _number_labels(size: int) -> pa.Array:
+    """The numbers below ``size`` as text, each followed by every sign that may stand after it in groups."""
+    return pa.array([f"{number}{sign}" for number in range(size) for sign in _SIGNS], pa.large_string())
+
+
+def _groups_text(labels: pa.Array, a: np.ndarray, b: np.ndarray, steps: np.ndarray, first: np.ndarray) -> pa.Array:
     """The groups of each text as ``a1,a2|b1;a3|b2,b3``; text i has the links from first[i] on."""
     closes = steps == NEXT_BOTH
     group = np.cumsum(closes) - closes
@@ -152,8 +151,7 @@ def _groups_text(a: np.ndarray, b: np.ndarray, steps: np.ndarray, first: np.ndar
     groups = np.concatenate([[0], np.cumsum(closes)])[first]
     last = np.concatenate([[0], ends])[groups]
     marks[last[1:][np.diff(last) > 0] - 1] = 3
-    signs = pa.array([",", "|", ";", ""]).take(pa.array(marks))
-    text = pc.binary_join_element_wise(pa.array(numbers).cast(pa.string()), signs, "").cast(pa.large_string())
+    text = labels.take(pa.array(numbers * len(_SIGNS) + marks))
     _, offsets, data = text.buffers()
     bounds = np.frombuffer(offsets, np.int64)[: len(text) + 1]
     return _joined(bounds[last], data, pa.large_string())
@@ -177,23 +175,23 @@ def align_tokens(docs: DataFrame, pairs_file: str, pieces_file: str) -> DataFram
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, pieces = BytePairs(definitions.value[0]), Pieces(definitions.value[1])
+        tokens = [pa.array(side.bytes, pa.large_binary()) for side in (pairs, pieces)]
         sizes = [np.array(list(map(len, side.bytes)), np.int64) for side in (pairs, pieces)]
+        labels = _number_labels(max(map(len, tokens)))
         for part in slices(batches, "text", KEYED_BYTES):
-            found = []
-            for text in part.column("text").to_pylist():
-                own = ([], [])
-                if text:
-                    raw = (" " + text).encode()
-                    sides = pairs.encode(" " + text), pieces.encode(text)
-                    if all(b"".join(map(s.bytes.__getitem__, ids)) == raw for s, ids in zip((pairs, pieces), sides)):
-                        own = sides
-                found.append(own)
-            ids = [np.fromiter(chain.from_iterable(own[k] for own in found), np.int64) for k in (0, 1)]
-            first = [np.cumsum([0, *(len(own[k]) for own in found)]) for k in (0, 1)]
-            steps = walk(*(np.cumsum(size[own]).tolist() for size, own in zip(sizes, ids)))
+            texts = [" " + text if text else "" for text in part.column("text").to_pylist()]
+            raw = [text.encode() for text in texts]
+            sides = [
+                _tokens_of([pairs.encode(text) if text else [] for text in texts]),
+                _tokens_of([pieces.encode(text[1:]) if text else [] for text in texts]),
+            ]
+            whole = np.logical_and(*(_gives_back(known, *side, raw) for known, side in zip(tokens, sides)))
+            ids = [own[np.repeat(whole, np.diff(at))] for own, at in sides]
+            first = [np.concatenate([[0], np.cumsum(np.diff(at) * whole)]) for _, at in sides]
+            steps = walk(*(np.cumsum(size[own]) for size, own in zip(sizes, ids)))
             links = np.searchsorted(links_of(steps)[0], first[0])
             columns = [_packed(own, at) for own, at in zip(ids, first)]
-            columns += [_joined(links, pa.py_buffer(steps), pa.large_binary()), _groups_text(*ids, steps, links)]
+            columns += [_joined(links, pa.py_buffer(steps), pa.large_binary()), _groups_text(labels, *ids, steps, links)]
             yield pa.record_batch([*(part.column(c) for c in kept), *columns], [*kept, *kinds])
 
     return rest.mapInArrow(aligned, schema)
