@@ -14,6 +14,9 @@ unmatched streaming row is not retried.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,26 @@ from ledgerflow.sources.files import SourceTables
 from ledgerflow.sources.schemas import PXA, SOURCE_TABLES, XALOG2
 
 
+#: How many times the size of its Parquet files a table's rows take in memory, roughly.
+MEMORY_FACTOR = 10
+
+
+@contextmanager
+def sized_by_memory(spark: SparkSession) -> Iterator[None]:
+    """Streams that run in this block broadcast a static table only if its rows are small in memory.
+
+    Otherwise Spark goes by the size of the compressed files, and every task that joins
+    several such tables would hold hundreds of megabytes of them.
+    """
+    name = "spark.sql.sources.fileCompressionFactor"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(float(MEMORY_FACTOR)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def read_landing(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
     """A file stream over a landing folder (and its subfolders), oldest file first."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
@@ -91,16 +114,16 @@ def run_feed_stream(
     """
     if staging is not None:
         static = prune_static(static, staging, store)
-    query = (
+    stream = (
         feed_stream(static, sales_landing, returns_landing, store, max_files)
         .writeStream.format("parquet")
         .option("path", destination)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    with sized_by_memory(static.spark):
+        stream.start().awaitTermination()
 
 
 def delivered(spark: SparkSession, destination: str) -> DataFrame:

@@ -15,7 +15,7 @@ from ledgerflow.operators.cursor import FEEDS
 from ledgerflow.operators.delivery import Destination, read_or_none
 from ledgerflow.operators.feeds import DEFAULT_STORE
 from ledgerflow.sources.files import SourceTables
-from ledgerflow.streaming.feed_stream import feed_stream
+from ledgerflow.streaming.feed_stream import feed_stream, sized_by_memory
 
 #: A start has one row without an attempt, and one for each micro-batch that it wrote.
 STARTS = "run_no int, attempt string"
@@ -42,7 +42,8 @@ def run_scheduled_stream(
     note(None)
     stream = feed_stream(static, sales_landing, returns_landing, store, with_key=True).writeStream
     stream = stream.foreachBatch(deliver).option("checkpointLocation", f"{folder}/checkpoint")
-    stream.trigger(availableNow=True).start().awaitTermination()
+    with sized_by_memory(spark):
+        stream.trigger(availableNow=True).start().awaitTermination()
     return run_no
 
 

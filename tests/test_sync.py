@@ -15,6 +15,7 @@ from ledgerflow.operators.cursor import RETURNS_FEED, SALES_FEED
 from ledgerflow.operators.feeds import feed_rows
 from ledgerflow.plans.sync import SyncJob, catch_up_in_batches, month_windows
 from ledgerflow.sources.files import load_sources
+from ledgerflow.streaming.feed_stream import sized_by_memory
 
 
 @pytest.fixture()
@@ -319,3 +320,18 @@ def test_new_cursor_state_is_saved(spark, landing, tmp_path, monkeypatch):
     saved = spark.read.parquet(str(tmp_path / "state" / "cursors"))
     assert {r["feed"] for r in saved.collect()} >= {SALES_FEED, RETURNS_FEED}
     assert got == {tuple(r) for r in state.cursor.current_cursors(saved.where(F.col("feed").isin(SALES_FEED, RETURNS_FEED))).collect()}
+
+
+def test_streams_size_static_tables_by_their_rows_in_memory(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("id div 10 as xano", "1 as storeno", "'sku' || id % 10 as prdno", "5L as price")
+    rows.coalesce(1).write.parquet(str(tmp_path / "prices"))
+
+    def planned_bytes() -> int:
+        table = spark.read.parquet(str(tmp_path / "prices"))
+        return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+    in_memory = rows.toArrow().nbytes
+    assert planned_bytes() < in_memory / 5
+    with sized_by_memory(spark):
+        assert planned_bytes() > in_memory / 5
+    assert planned_bytes() < in_memory / 5
