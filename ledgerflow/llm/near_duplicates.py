@@ -10,8 +10,8 @@ joins them in text order to a key. Documents at the similarity limit share about
 of their keys; the chance to share none is about 1 in 100,000. The leader of a key is the
 document whose keys are the most common ones, such as the original of many copies. All keys with
 the same leader form one part, so texts that share many keys are not compared for each
-of them. First every text of a part is compared with the leader; where classes are still apart,
-those outside the largest one are compared with a few more leaders.
+of them. First every text of a part is compared with its leader; in large parts, those whose
+sketches rule that out are compared with one of a few more leaders.
 
 Then the texts outside the largest class of a part are compared with all others of the part.
 Parts of more than ``PART_TEXTS`` texts, such as that of a common template, are first dealt
@@ -29,19 +29,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import mix, shingles_of, slices, words_of
 from ledgerflow.llm.tables import corpus_table
-from ledgerflow.operators.components import connected_components, contracted, downward
+from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.work_tables import passing_tables, written
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
 SAMPLES = 16
 PICKS = 3
-#: Further leaders of each part whose texts are not all in one class.
+#: Further leaders of each part of more than ``PART_TEXTS`` texts.
 LEADERS = 3
 #: Texts that are compared wholly at once. Larger parts are dealt by rare runs or compared in blocks.
 PART_TEXTS = 1000
@@ -114,9 +115,14 @@ def bin_minima(runs: np.ndarray, first: np.ndarray) -> np.ndarray:
     return minima.reshape(texts, BINS)
 
 
+def _set_flags(flags: np.ndarray) -> np.ndarray:
+    """How many of the ``BINS`` flags are set in each row, adding eight at once."""
+    return flags.view(np.uint64).sum(1) * np.uint64(0x0101010101010101) >> np.uint64(56)
+
+
 def enough_equal_bins(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each row of two sketch tables, whether ``EQUAL_BINS`` of the filled bins agree."""
-    return ((a == b) & (a > 0)).sum(1) >= EQUAL_BINS * ((a > 0) | (b > 0)).sum(1)
+    return _set_flags((a == b) & (a > 0)) >= EQUAL_BINS * _set_flags((a | b) > 0)
 
 
 def ordered_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -164,25 +170,39 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(sketched, f"id {kind}, digest binary, keys array<long>, bins binary")
 
 
-def _with_both(pairs: DataFrame, docs: DataFrame, column: str) -> DataFrame:
-    """``pairs`` (a, b) with ``column`` of both documents."""
-    for end in "ab":
-        pairs = pairs.join(docs.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
-    return pairs.select("a", "b", f"{column}_a", f"{column}_b")
-
-
-def _likely(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose sketches do not rule out a link."""
+def _first_likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text with the first leader of its part whose sketch does not rule out a link.
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (
-                np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint16).reshape(-1, BINS)
-                for name in ("bins_a", "bins_b")
-            )
-            yield batch.select(["a", "b"]).filter(pa.array(enough_equal_bins(a, b)))
-
-    return _with_both(pairs, docs, "bins").mapInArrow(compared, pairs.schema)
+    A text that leads the part itself is only compared with the leaders before it.
+    """
+    for batch in batches:
+        leaders = batch.column("leaders")
+        text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(leaders).to_numpy())
+        lead, rows = leaders.flatten(), pa.array(text)
+        a, b = (
+            np.frombuffer(b"".join(bins.to_pylist()), np.uint16).reshape(-1, BINS)
+            for bins in (batch.column("bins"), lead.field("bins"))
+        )
+        ids = batch.column("id").take(rows)
+        itself = pc.equal(ids, lead.field("id")).to_numpy(zero_copy_only=False)
+        found = np.flatnonzero(enough_equal_bins(a[text], b) | itself)
+        found = found[np.unique(text[found], return_index=True)[1]]
+        found = pa.array(found[~itself[found]])
+        yield pa.record_batch([ids.take(found), lead.field("id").take(found)], ["a", "b"])
+
+
+def _led(parts: DataFrame, bins: DataFrame) -> DataFrame:
+    """Likely links (a, b) from the texts of ``parts`` (lead, id) to a leader of their part.
+
+    Large parts have ``LEADERS`` further leaders, drawn at random, as most of their texts may differ from the first.
+    """
+    drawn = [F.min(F.struct(F.xxhash64("id", "lead", F.lit(draw)), "id"))["id"] for draw in range(LEADERS)]
+    leaders = parts.groupBy("lead").agg(F.count("*").alias("n"), F.array("lead").alias("first"), F.array(*drawn).alias("drawn"))
+    leaders = leaders.select("lead", F.posexplode(F.when(F.col("n") > PART_TEXTS, F.concat("first", "drawn")).otherwise(F.col("first"))).alias("place", "id"))
+    leaders = leaders.join(bins, "id").groupBy("lead").agg(F.sort_array(F.collect_list(F.struct("place", "id", "bins"))).alias("leaders"))
+    rows = parts.where("id != lead").join(bins, "id").join(leaders, "lead").select("id", "bins", "leaders")
+    kind = dict(parts.dtypes)["id"]
+    return rows.mapInArrow(_first_likely, f"a {kind}, b {kind}")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -197,7 +217,9 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 ]
                 yield piece.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    return _with_both(pairs, docs, "text").mapInArrow(compared, pairs.schema)
+    for end in "ab":
+        pairs = pairs.join(docs.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)
+    return pairs.mapInArrow(compared, pairs.select("a", "b").schema)
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -346,7 +368,7 @@ def _links_left(rows: DataFrame, bins: DataFrame, texts: DataFrame, write: Calla
     rows = _small_parts(rows, texts, write)
     kind = dict(texts.dtypes)["id"]
     likely = rows.join(bins, "id").select("part", "id", "class", "bins").repartition("part").sortWithinPartitions("part")
-    likely = write(likely.mapInArrow(_with_likely_partner, f"part long, id {kind}, class {kind}"), "likely")
+    likely = likely.mapInArrow(_with_likely_partner, f"part long, id {kind}, class {kind}")
     whole = likely.join(texts.select("id", "text"), "id").repartition("part").sortWithinPartitions("part")
     return write(whole.mapInArrow(_linked_in_parts, f"a {kind}, b {kind}"), "links")
 
@@ -374,30 +396,18 @@ def _classes(docs: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> D
     shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = write(buckets.join(shared, "key"), "buckets")
     # Only texts that share a key are ever compared.
-    usual = write(buckets.groupBy("id").agg(F.sum("n").alias("usual")), "members")
-    texts = write(docs.join(usual, "id", "left_semi"), "compared")
+    texts = write(docs.join(buckets.groupBy("id").agg(F.sum("n").alias("usual")), "id"), "compared")
     lead = F.max(F.struct("usual", F.xxhash64("id").alias("hash"), "id"))
-    leaders = buckets.join(usual, "id").groupBy("key").agg(lead.alias("lead")).select("key", F.col("lead.id").alias("lead"))
+    leaders = buckets.join(texts.select("id", "usual"), "id").groupBy("key").agg(lead.alias("lead")).select("key", F.col("lead.id").alias("lead"))
     parts = write(buckets.join(leaders, "key").select("lead", "id").distinct(), "parts")
 
-    def linked_pairs(pairs: DataFrame) -> DataFrame:
-        return write(_verified(write(_likely(pairs, bins), "likely"), texts), "links")
-
-    def classed(links: DataFrame) -> DataFrame:
-        # Two contractions name nearly all classes; a few with several names only cost comparisons.
-        links = contracted(contracted(downward(links), write), write)
-        classes = links.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("component"))
-        rows = parts.join(classes, "id", "left")
-        return rows.select(F.xxhash64("lead").alias("part"), "id", F.coalesce("component", "id").alias("class"))
-
-    links = linked_pairs(parts.where("id != lead").select(F.col("id").alias("a"), F.col("lead").alias("b")))
-    rows = write(_sized(classed(links)), "apart")
-    drawn = [F.min(F.struct(F.xxhash64("id", "part", F.lit(draw)).alias("rank"), "id", "class")) for draw in range(LEADERS)]
-    drawn = rows.groupBy("part").agg(F.array(*drawn).alias("drawn"))
-    tested = rows.where("class != main").join(drawn, "part").select("id", "class", F.explode("drawn").alias("lead"))
-    tested = tested.where("class != lead.class").select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b"))
-    links = links.union(linked_pairs(tested.distinct()))
-    left = _links_left(classed(links), bins, texts, write)
+    links = write(_verified(_led(parts, bins), texts), "links")
+    # Linked to one leader, texts get one name. Some classes have several; that only costs comparisons.
+    stars = links.groupBy("b").agg(F.min("a").alias("a")).select("b", F.least("a", "b").alias("class"))
+    names = links.join(stars, "b").select(F.col("a").alias("id"), "class").union(stars)
+    names = names.groupBy("id").agg(F.min("class").alias("class"))
+    rows = parts.join(names, "id", "left").select(F.xxhash64("lead").alias("part"), "id", F.coalesce("class", "id").alias("class"))
+    left = _links_left(rows, bins, texts, write)
     linked = links.union(left).union(copies.where("a != b"))
     classes = connected_components(linked, write)
     return (

@@ -32,16 +32,20 @@ def contracted(edges: DataFrame, write: Callable[[DataFrame, str], DataFrame] =
     return write(downward(smaller.union(least)), "links")
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node of downward ``edges`` hangs on one other at most, which itself hangs on none."""
+    ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("up")).union(edges.select("v", F.lit(0)))
+    nodes = ends.groupBy("id").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+    return nodes.where("ups > least").count() == 0
+
+
 def connected_components(links: DataFrame, write: Callable[[DataFrame, str], DataFrame] = written) -> DataFrame:
     """(id, component) for every id in ``links``; a component is named by its least id.
 
     Contraction shrinks the paths of any component to stars in logarithmically many passes.
     """
-    edges, before = write(downward(links), "links"), None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before, edges = state, contracted(edges, write)
+    edges = contracted(write(downward(links), "links"), write)
+    while not _all_stars(edges):
+        edges = contracted(edges, write)
     roots = edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(roots)

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import decontamination, language_model, near_duplicates, passages, quality, token_counts, url_filter
+from ledgerflow.operators import work_tables
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra", "si", "to", "vu", "ze") for b in ("rn", "st", "la", "k", "ndo", "m")]
 
@@ -91,6 +92,18 @@ def test_most_copies_of_a_text_are_near_and_some_are_not(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in found} == {i: 0 if n <= 4 else i for i, n in enumerate(changes)}
 
 
+def test_near_duplicates_take_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", 20)
+    write, paths = work_tables._write, []
+    monkeypatch.setattr(work_tables, "_write", lambda rows, path: paths.append(path) or write(rows, path))
+    rng = random.Random(3)
+    base = prose(rng, 200).split()
+    texts = [" ".join(base[:i] + [f"new{i}"] + base[i + 1 :]) for i in range(0, 200, 4)]
+    found = near_duplicates.near_duplicate_classes(documents(spark, [*texts, prose(rng, 200)])).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: 0 for i in range(50)} | {50: 50}
+    assert len(paths) <= 16  # each table costs a job over all partitions, however few rows it has
+
+
 def test_large_parts_lose_no_pair_at_the_limit(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(near_duplicates, "PART_TEXTS", 20)
     rng = random.Random(9)
